@@ -43,14 +43,14 @@ def reach_roles(role_grants: DataFrame, targets: DataFrame) -> DataFrame:
     """All (member_name, role_name) with role_name in ``targets`` and member_name belonging to it.
 
     ``targets`` has one column ``role_name``. Membership includes the reflexive pair and every
-    chain of one or more grants.
+    chain of one or more grants. The edge table is deduplicated, hash-partitioned on the role
+    it grants and checkpointed once, so each round shuffles only the new pairs.
     """
     spark = role_grants.sparkSession
     checkpoint_root(spark)
-    edges = _edges(role_grants)
+    edges = _edges(role_grants).repartition("_via").checkpoint()
     seeds = (targets.where(F.col("role_name").isNotNull()).select("role_name").distinct()
-             .select(F.col("role_name").alias("member_name"), "role_name")
-             .checkpoint())
+             .select(F.col("role_name").alias("member_name"), "role_name"))
     parts = [seeds]
     frontier = seeds
     while True:
