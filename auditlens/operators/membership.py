@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +44,12 @@ def reach_roles(role_grants: DataFrame, targets: DataFrame) -> DataFrame:
     """All (member_name, role_name) with role_name in ``targets`` and member_name belonging to it.
 
     ``targets`` has one column ``role_name``. Membership includes the reflexive pair and every
-    chain of one or more grants. The edge table is deduplicated, hash-partitioned on the role
-    it grants and checkpointed once, so each round shuffles only the new pairs.
+    chain of one or more grants. The deduplicated edge table is kept in memory (spilling to
+    disk) for the rounds; its lineage is one scan, so a lost block is cheap to rebuild.
     """
     spark = role_grants.sparkSession
     checkpoint_root(spark)
-    edges = _edges(role_grants).repartition("_via").checkpoint()
+    edges = _edges(role_grants).persist(StorageLevel.MEMORY_AND_DISK)
     seeds = (targets.where(F.col("role_name").isNotNull()).select("role_name").distinct()
              .select(F.col("role_name").alias("member_name"), "role_name"))
     parts = [seeds]

@@ -54,7 +54,7 @@ def read_day_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 def stream_day_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Streaming read of day files as they arrive in ``folder``; a file is never split across batches."""
     reader = (spark.readStream.options(**CSV_OPTIONS).schema(SERVER_LOG_LINE)
-              .option("maxFilesPerTrigger", max_files_per_trigger).option("pathGlobFilter", "postgresql-*.csv"))
+              .option("maxFilesPerTrigger", max_files_per_trigger).option("pathGlobFilter", "*.csv"))
     return reader.csv(folder).withColumn("log_file", day_file_of(F.col("_metadata.file_path")))
 
 

@@ -16,12 +16,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared column order."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Read one stored table with its declared schema (no footer sampling to infer it)."""
     declared = schemas.TABLES.get(name)
-    if declared is not None:
-        df = df.select(*[f.name for f in declared.fields])
-    return df
+    if declared is None:
+        return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(declared).parquet(table_path(data_dir, name))
 
 
 class Tables:
