@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from auditlens.config import CONNECTION_LIMIT, PLACEHOLDER_SESSION
 from auditlens.functions.text import pid_from_session
+from auditlens.session import checkpoint_root
 
 
 def _real(connection_activity: DataFrame) -> DataFrame:
@@ -94,22 +95,29 @@ def session_intervals(connection_activity: DataFrame) -> DataFrame:
                     "closed_at"))
 
 
+def day_offsets(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Per (key, ``_day``): the sum of ``value`` over the key's earlier days, as ``out``.
+
+    One row per key and day, so the window that orders a key's days is small even for a key
+    holding a large share of all rows.
+    """
+    totals = df.groupBy(key, "_day").agg(F.sum(value).alias("_day_total"))
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(key, "_day", F.coalesce(F.sum("_day_total").over(earlier), F.lit(0)).alias(out))
+
+
 def running_sum(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
     """Inclusive running sum of ``value`` per ``key`` in ``order``, without one task per key.
 
     A plain window partitioned by ``key`` sends every row of a key to one task, so one very
     active key would serialise the job. Here rows are bucketed by the calendar day of
-    ``order``: per-day totals (a small table, one row per key and day) give each day its
-    starting offset, and the running sum inside a day runs in a window partitioned by
-    (key, day), which spreads a hot key over as many tasks as it has days. ``order`` must be
-    unique within a key.
+    ``order``: per-day totals give each day its starting offset, and the running sum inside a
+    day runs in a window partitioned by (key, day), which spreads a hot key over as many tasks
+    as it has days. ``order`` must be unique within a key.
     """
     with_day = df.withColumn("_day", F.to_date(F.col(order)))
-    totals = with_day.groupBy(key, "_day").agg(F.sum(value).alias("_day_total"))
-    by_day = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_day", F.coalesce(F.sum("_day_total").over(by_day), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(key, "_day").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (with_day.join(offsets, [key, "_day"])
+    return (with_day.join(day_offsets(with_day, key, value, "_offset"), [key, "_day"])
             .withColumn(out, F.col("_offset") + F.sum(value).over(within))
             .drop("_day", "_offset"))
 
@@ -122,23 +130,30 @@ def connection_limit_breaches(intervals: DataFrame, limit: int = CONNECTION_LIMI
     ending exactly when another starts does not break a period. The running sum gives the open
     count after each instant; a period starts where the count rises to the limit and ends
     where it falls below it (``breach_end`` null if it never does). Periods are numbered by a
-    running count of starts, and ``peak_sessions`` is the highest count inside each.
+    running count of starts, so one aggregation per (user, period) finds its start, its end
+    and ``peak_sessions``, the highest count inside it.
     """
     live = intervals.where(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("opened_at")))
     ev = (live.select("user_name", F.col("opened_at").alias("at"), F.lit(1).alias("delta"))
           .unionByName(live.where(F.col("closed_at").isNotNull())
                        .select("user_name", F.col("closed_at").alias("at"), F.lit(-1).alias("delta"))))
-    net = ev.groupBy("user_name", "at").agg(F.sum("delta").cast("bigint").alias("delta")).where("delta <> 0")
-    counted = running_sum(net, "user_name", "at", "delta", "open_count")
+    net = (ev.groupBy("user_name", "at").agg(F.sum("delta").cast("bigint").alias("delta")).where("delta <> 0")
+           .withColumn("_day", F.to_date("at")))
+    within = Window.partitionBy("user_name", "_day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("open_count") - F.col("delta")
-    marked = (counted.withColumn("is_start", ((F.col("open_count") >= limit) & (before < limit)).cast("int"))
-              .withColumn("is_end", ((F.col("open_count") < limit) & (before >= limit)).cast("int")))
-    numbered = running_sum(marked, "user_name", "at", "is_start", "breach_no")
-    starts = numbered.where(F.col("is_start") == 1).select("user_name", "breach_no",
-                                                           F.col("at").alias("breach_start"))
-    ends = numbered.where(F.col("is_end") == 1).select("user_name", "breach_no", F.col("at").alias("breach_end"))
-    peaks = (numbered.where(F.col("open_count") >= limit).groupBy("user_name", "breach_no")
-             .agg(F.max("open_count").alias("peak_sessions")))
-    return (starts.join(peaks, ["user_name", "breach_no"]).join(ends, ["user_name", "breach_no"], "left")
-            .select("user_name", "breach_start", "breach_end", F.col("peak_sessions").cast("bigint")))
-
+    checkpoint_root(intervals.sparkSession)
+    # one pass per (user, day): open count, period start and end flags, starts so far that day;
+    # materialised because the day totals of starts and the final aggregation both read it
+    counted = (net.join(day_offsets(net, "user_name", "delta", "_open_before"), ["user_name", "_day"])
+               .withColumn("open_count", F.col("_open_before") + F.sum("delta").over(within))
+               .withColumn("is_start", ((F.col("open_count") >= limit) & (before < limit)).cast("int"))
+               .withColumn("is_end", ((F.col("open_count") < limit) & (before >= limit)).cast("int"))
+               .withColumn("_starts_today", F.sum("is_start").over(within))
+               .checkpoint())
+    numbered = (counted.join(day_offsets(counted, "user_name", "is_start", "_starts_before"), ["user_name", "_day"])
+                .withColumn("breach_no", F.col("_starts_before") + F.col("_starts_today")))
+    per = (numbered.where(F.col("breach_no") > 0).groupBy("user_name", "breach_no")
+           .agg(F.min(F.when(F.col("is_start") == 1, F.col("at"))).alias("breach_start"),
+                F.min(F.when(F.col("is_end") == 1, F.col("at"))).alias("breach_end"),
+                F.max(F.when(F.col("open_count") >= limit, F.col("open_count"))).alias("peak_sessions")))
+    return per.select("user_name", "breach_start", "breach_end", F.col("peak_sessions").cast("bigint"))

@@ -16,6 +16,8 @@ from auditlens.schemas import SERVER_LOG_LINE
 
 CSV_OPTIONS = {
     "header": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
@@ -65,5 +67,6 @@ def write_day_files(lines: DataFrame, folder: str) -> None:
     day, so a streaming reader never sees half a day.
     """
     (lines.repartition("log_file").write.mode("overwrite").partitionBy("log_file")
-     .options(header="false", quote='"', escape='"', quoteAll="false", emptyValue='""')
+     .options(header="false", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
+              ignoreTrailingWhiteSpace="false")
      .csv(folder))
