@@ -40,12 +40,18 @@ def _edges(role_grants: DataFrame) -> DataFrame:
             .distinct())
 
 
+# Rounds between reliable checkpoints of the newest pairs; between them, rounds are kept in
+# memory (spilling to disk) and a lost block is rebuilt from at most this many joins.
+CHECKPOINT_EVERY = 4
+
+
 def reach_roles(role_grants: DataFrame, targets: DataFrame) -> DataFrame:
     """All (member_name, role_name) with role_name in ``targets`` and member_name belonging to it.
 
     ``targets`` has one column ``role_name``. Membership includes the reflexive pair and every
-    chain of one or more grants. The deduplicated edge table is kept in memory (spilling to
-    disk) for the rounds; its lineage is one scan, so a lost block is cheap to rebuild.
+    chain of one or more grants. Each round's new pairs are persisted, every
+    ``CHECKPOINT_EVERY``-th round is checkpointed, and the answer is checkpointed once at the
+    end, so its lineage is cut and the round caches are released.
     """
     spark = role_grants.sparkSession
     checkpoint_root(spark)
@@ -53,19 +59,31 @@ def reach_roles(role_grants: DataFrame, targets: DataFrame) -> DataFrame:
     seeds = (targets.where(F.col("role_name").isNotNull()).select("role_name").distinct()
              .select(F.col("role_name").alias("member_name"), "role_name"))
     parts = [seeds]
+    cached = [edges]
     frontier = seeds
+    rounds = 0
     while True:
+        rounds += 1
         seen = reduce(DataFrame.unionByName, parts)
         step = (frontier.join(edges, frontier["member_name"] == edges["_via"])
                 .select(F.col("_member").alias("member_name"), F.col("role_name"))
                 .distinct()
-                .join(seen, ["member_name", "role_name"], "left_anti")
-                .checkpoint())
-        if step.isEmpty():
+                .join(seen, ["member_name", "role_name"], "left_anti"))
+        if rounds % CHECKPOINT_EVERY == 0:
+            step = step.checkpoint()
+            found = not step.isEmpty()
+        else:
+            step = step.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(step)
+            found = step.count() > 0
+        if not found:
             break
         parts.append(step)
         frontier = step
-    return reduce(DataFrame.unionByName, parts)
+    result = reduce(DataFrame.unionByName, parts).checkpoint()
+    for df in cached:
+        df.unpersist()
+    return result
 
 
 def membership_closure(role_base: DataFrame, role_grants: DataFrame, server_roles: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from auditlens.sources.sinks import list_batches
+
 
 class BatchFolder:
     """A folder of micro-batch outputs partitioned by ``batch``."""
@@ -34,23 +36,13 @@ class BatchFolder:
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """All batch outputs (or those before ``before_batch``), without the batch column."""
-        with_batch = StructType(self.schema.fields + [StructField("batch", LongType(), True)])
-        try:
-            df = self.spark.read.schema(with_batch).parquet(self.folder)
-            df.schema  # resolves the relation; a folder not written yet fails here
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return self.spark.createDataFrame([], self.schema)
-            raise
+        df = self.read_with_batch()
         if before_batch is not None:
             df = df.where(F.col("batch") < before_batch)
         return df.select(*[f.name for f in self.schema.fields])
 
     def read_with_batch(self) -> DataFrame:
         with_batch = StructType(self.schema.fields + [StructField("batch", LongType(), True)])
-        try:
-            return self.spark.read.schema(with_batch).parquet(self.folder)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return self.spark.createDataFrame([], with_batch)
-            raise
+        if not list_batches(self.spark, self.folder):
+            return self.spark.createDataFrame([], with_batch)
+        return self.spark.read.schema(with_batch).parquet(self.folder)
