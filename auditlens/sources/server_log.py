@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
 from auditlens.schemas import SERVER_LOG_LINE
 
 CSV_OPTIONS = {
@@ -23,8 +25,34 @@ CSV_OPTIONS = {
     "escape": '"',
     "mode": "PERMISSIVE",
     "enforceSchema": "true",
+    "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
+# Read schema of a day file: the 23 columns as text, plus the raw text of a line whose field count
+# does not fit. Typed columns are converted afterwards, so a value that does not convert is seen.
+DAY_FILE_SCHEMA = StructType([StructField(f.name, StringType(), True) for f in SERVER_LOG_LINE.fields]
+                             + [StructField("_corrupt_record", StringType(), True)])
+
+
+def typed_lines(raw: DataFrame) -> DataFrame:
+    """Convert the text columns to the declared types; ``_malformed`` flags lines that do not fit.
+
+    A line is malformed when its field count is wrong or a non-empty value does not convert to
+    its column's type (for example a process id that is not a number).
+    """
+    cols, failures = [], [F.col("_corrupt_record").isNotNull()]
+    for f in SERVER_LOG_LINE.fields:
+        if isinstance(f.dataType, StringType):
+            cols.append(F.col(f.name))
+        else:
+            typed = F.col(f.name).try_cast(f.dataType)
+            cols.append(typed.alias(f.name))
+            failures.append(F.col(f.name).isNotNull() & (F.trim(F.col(f.name)) != "") & typed.isNull())
+    malformed = failures[0]
+    for c in failures[1:]:
+        malformed = malformed | c
+    return raw.select(*cols, "log_file", malformed.alias("_malformed"))
+
 
 def log_file_name(day: dt.date) -> str:
     """File name the server uses for a local day: month and day only, reused every year."""
@@ -44,20 +72,33 @@ def day_file_of(path: F.Column) -> F.Column:
 def read_day_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read day files into the 23 declared columns plus ``log_file`` (the file's base name).
 
-    A line that does not fit the declared columns keeps nulls in the unreadable fields; the
-    file checks of :mod:`auditlens.operators.ingest` then refuse the whole file.
+    A line that does not fit the declared columns is flagged in ``_malformed``; the file checks
+    of :mod:`auditlens.operators.ingest` then refuse the whole file.
     """
     if not paths:
-        return spark.createDataFrame([], SERVER_LOG_LINE.add("log_file", "string"))
-    df = spark.read.options(**CSV_OPTIONS).schema(SERVER_LOG_LINE).csv(paths)
-    return df.withColumn("log_file", day_file_of(F.col("_metadata.file_path")))
+        empty = StructType(SERVER_LOG_LINE.fields + [StructField("log_file", StringType()),
+                                                     StructField("_malformed", BooleanType())])
+        return spark.createDataFrame([], empty)
+    df = spark.read.options(**CSV_OPTIONS).schema(DAY_FILE_SCHEMA).csv(paths)
+    return typed_lines(df.withColumn("log_file", day_file_of(F.col("_metadata.file_path"))))
 
 
 def stream_day_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Streaming read of day files as they arrive in ``folder``; a file is never split across batches."""
-    reader = (spark.readStream.options(**CSV_OPTIONS).schema(SERVER_LOG_LINE)
+    reader = (spark.readStream.options(**CSV_OPTIONS).schema(DAY_FILE_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).option("pathGlobFilter", "*.csv"))
-    return reader.csv(folder).withColumn("log_file", day_file_of(F.col("_metadata.file_path")))
+    return typed_lines(reader.csv(folder).withColumn("log_file", day_file_of(F.col("_metadata.file_path"))))
+
+
+def existing_day_files(spark: SparkSession, folder: str, names: list[str]) -> list[str]:
+    """Paths of the named day files that exist in ``folder``, each once, from one listing."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    present = {st.getPath().getName(): st.getPath().toString() for st in fs.listStatus(path) if st.isFile()}
+    return [present[n] for n in sorted(set(names)) if n in present]
 
 
 def write_day_files(lines: DataFrame, folder: str) -> None:
@@ -66,7 +107,7 @@ def write_day_files(lines: DataFrame, folder: str) -> None:
     Each output folder ``log_file=<name>`` holds exactly one part file with all lines of that
     day, so a streaming reader never sees half a day.
     """
-    (lines.repartition("log_file").write.mode("overwrite").partitionBy("log_file")
+    (lines.select(*[f.name for f in SERVER_LOG_LINE.fields], "log_file").repartition("log_file").write.mode("overwrite").partitionBy("log_file")
      .options(header="false", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
               ignoreTrailingWhiteSpace="false")
      .csv(folder))

@@ -16,11 +16,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema (no footer sampling to infer it)."""
+    """Read one stored table with its declared schema (no footer sampling to infer it).
+
+    A table stored partitioned (for example by day) reads the same; its partition columns
+    are dropped unless declared, and filters on them prune whole folders.
+    """
     declared = schemas.TABLES.get(name)
     if declared is None:
         return spark.read.parquet(table_path(data_dir, name))
-    return spark.read.schema(declared).parquet(table_path(data_dir, name))
+    df = spark.read.schema(declared).parquet(table_path(data_dir, name))
+    return df.select(*[f.name for f in declared.fields])
 
 
 class Tables:
