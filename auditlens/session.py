@@ -40,6 +40,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+def shuffle_partitions_for(shuffle_bytes: int, target_partition_bytes: int = 256 << 20, minimum: int = 8) -> int:
+    """Starting number of shuffle partitions so each holds about ``target_partition_bytes``.
+
+    Adaptive execution coalesces small partitions at run time, so err on the high side: at
+    100 TB of logs, of which the largest job shuffles a few TB of keys and timestamps, this
+    gives tens of thousands of partitions of a size that fits executor memory without spilling.
+    """
+    return max(minimum, -(-shuffle_bytes // target_partition_bytes))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.operators.ingest import ROSTER_COLUMNS
+from auditlens.schemas import ROSTER_COLUMNS
 
 # Header of the common registrar export, mapped to the canonical columns.
 DEFAULT_HEADER_MAP = {
