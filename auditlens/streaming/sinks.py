@@ -8,7 +8,7 @@ resumes from its checkpoint with no loss and no duplicates.
 Reports that must combine rows arriving in different batches (a trigger firing split across
 batches, a session whose connection and disconnection arrive apart) store per-batch partial
 aggregates; readers merge the partials with the same associative aggregate (min, max, sum,
-or). Old batches can be compacted by merging them into one batch at any time.
+or), so the merge can also be run over any group of old batches to fold them into one.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Estimating jobs against exact answers computed on the driver from collected test rows."""
+"""Estimating jobs against exact answers computed in Python from the collected test rows."""
 
 import datetime as dt
 from collections import defaultdict
