@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,15 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def ntz_literal(value: dt.datetime | str) -> Column:
+    """A wall-clock timestamp literal without zone.
+
+    Built from text, so neither the Python process's zone nor the session's zone shifts it.
+    """
+    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def to_local(ts: Column | str, tz: str) -> Column:
     """UTC wall time (timestamp without zone) to the local wall time of an IANA zone.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from auditlens.config import CONNECTION_LIMIT, PLACEHOLDER_SESSION
 from auditlens.functions.text import pid_from_session
+from auditlens.functions.times import ntz_literal
 from auditlens.session import checkpoint_root
 
 
@@ -23,7 +24,7 @@ def open_sessions(connection_activity: DataFrame, as_of) -> DataFrame:
 
     One row per session: user and start from its earliest 'C' row, and the pid decoded from the id.
     """
-    rows = _real(connection_activity).where(F.col("activity_at_utc") <= F.lit(as_of))
+    rows = _real(connection_activity).where(F.col("activity_at_utc") <= ntz_literal(as_of))
     agg = rows.groupBy("session_id").agg(
         F.min(F.when(F.col("activity_type") == "C",
                      F.struct(F.col("activity_at_utc").alias("at"), F.col("user_name").alias("user")))).alias("_c"),
@@ -45,7 +46,7 @@ def stray_sessions(open_now: DataFrame, student_names: DataFrame, as_of, thresho
     """Students' sessions open at ``as_of`` for more than ``threshold_hours``, with their open-session count."""
     mine = open_now.join(student_names.select("user_name"), "user_name", "left_semi")
     counts = mine.groupBy("user_name").agg(F.count(F.lit(1)).alias("open_sessions"))
-    hours = F.timestamp_diff("MICROSECOND", F.col("session_started_at"), F.lit(as_of)) / F.lit(3_600_000_000.0)
+    hours = F.timestamp_diff("MICROSECOND", F.col("session_started_at"), ntz_literal(as_of)) / F.lit(3_600_000_000.0)
     return (mine.withColumn("open_hours", hours)
             .where(F.col("open_hours") > F.lit(threshold_hours))
             .join(counts, "user_name")

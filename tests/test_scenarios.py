@@ -104,3 +104,17 @@ def test_group_flags_need_registration_and_membership(spark):
     assert not flags["ghost"]["is_student"] and flags["ghost"]["has_group_role"]
     assert not flags["t"]["is_student"] and flags["t"]["is_team"]
     assert not flags["nobody"]["is_known"] and flags["nobody"]["schema_name"] is None
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from auditlens.plans import ingest, sessions
+    from tests.helpers import rows_of_spark
+    before = spark.conf.get("spark.sql.session.timeZone")
+    base_open = sorted(rows_of_spark(sessions.open_sessions(spark, data_dir)))
+    base_ddl = sorted(rows_of_spark(ingest.ddl_events(spark, data_dir)))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert sorted(rows_of_spark(sessions.open_sessions(spark, data_dir))) == base_open
+        assert sorted(rows_of_spark(ingest.ddl_events(spark, data_dir))) == base_ddl
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
