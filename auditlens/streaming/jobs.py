@@ -66,7 +66,7 @@ class ConnectionImport:
         loaded = lines.join(status.where(F.col("status").isNull()).select("log_file"), "log_file", "left_semi")
         events = ingest.connection_events(loaded, self.role_base, self.database)
         known = self.stored_keys.unionByName(self.added.read(before_batch=batch_id).select(*KEYS))
-        self.added.write(ingest.one_row_per_key(events.join(known, KEYS, "left_anti")), batch_id)
+        self.added.write(ingest.one_row_per_key(ingest.not_stored(events, known, KEYS)), batch_id)
         status.unpersist()
         lines.unpersist()
 
