@@ -16,8 +16,14 @@ from auditlens.sources.tables import Tables, table_path
 
 
 def publish(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write each table as ``<folder>/<name>.parquet``; each is a complete new version."""
+    """Write each table as ``<folder>/<name>.parquet``; each is a complete new version.
+
+    The folder must not be the one the tables were read from: a new version is written next to
+    the old one, never over it while it is being read.
+    """
     for name, df in tables.items():
+        if any(table_path(folder, name).rstrip("/") in f.rstrip("/") for f in df.inputFiles()):
+            raise ValueError(f"{name} would overwrite the table it is computed from; publish to a new folder")
         df.write.mode("overwrite").parquet(table_path(folder, name))
 
 
