@@ -170,8 +170,20 @@ class SessionTracker:
                 .select(F.col("first_c.user").alias("user_name"), "session_id",
                         pid_from_session("session_id").alias("pid"), F.col("first_c.at").alias("session_started_at")))
 
-    def intervals(self) -> DataFrame:
-        merged = _merge_sessions(self.partials.read())
+    def intervals(self, users: DataFrame | None = None) -> DataFrame:
+        """Merged sessions with a connection: user, session_id, opened_at, closed_at.
+
+        With ``users`` (column ``user_name``), only their sessions are merged: the partials are
+        scanned once to find those sessions, and only their rows are shuffled.
+        """
+        partials = self.partials.read()
+        if users is not None:
+            theirs = (partials.where(F.col("first_c").isNotNull())
+                      .join(users.select(F.col("user_name").alias("_u")), F.col("first_c.user") == F.col("_u"),
+                            "left_semi")
+                      .select("session_id").distinct())
+            partials = partials.join(theirs, "session_id", "left_semi")
+        merged = _merge_sessions(partials)
         return (merged.where(F.col("first_c").isNotNull())
                 .select(F.col("first_c.user").alias("user_name"), "session_id", F.col("first_c.at").alias("opened_at"),
                         F.col("last_d").alias("closed_at")))
@@ -257,7 +269,7 @@ class LimitAlerts:
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         self.sessions(rows, batch_id)
         touched = (rows.select("user_name").distinct().join(self.students, "user_name", "left_semi"))
-        intervals = self.sessions.intervals().join(touched, "user_name", "left_semi")
+        intervals = self.sessions.intervals(touched).join(touched, "user_name", "left_semi")
         breaches = sessions.connection_limit_breaches(intervals, self.limit)
         markers = touched.join(breaches.select("user_name"), "user_name", "left_anti").select(
             "user_name", F.lit(None).cast("timestamp_ntz").alias("breach_start"),
