@@ -66,8 +66,3 @@ def parse_log_time(text: Column | str) -> Column:
     offset = log_zone_offset(zone)
     valid = (base != "") & offset.isNotNull() & local.isNotNull()
     return F.when(valid, F.timestamp_add("HOUR", -offset, local))
-
-
-def is_valid_log_time(text: Column | str) -> Column:
-    """True when :func:`parse_log_time` can read the value."""
-    return parse_log_time(text).isNotNull()

@@ -149,12 +149,6 @@ def students(role_base: DataFrame, role_grants: DataFrame) -> DataFrame:
     return users.join(members, "user_name", "left_semi")
 
 
-def instructors(role_base: DataFrame, role_grants: DataFrame) -> DataFrame:
-    members = group_memberships(role_grants, [INSTRUCTOR_GROUP]).select(F.col("member_name").alias("user_name"))
-    users = registered_users(role_base).select(F.col("role_name").alias("user_name"))
-    return users.join(members, "user_name", "left_semi")
-
-
 def role_flags(names: DataFrame, role_base: DataFrame, role_grants: DataFrame,
                server_roles: DataFrame) -> DataFrame:
     """Every registry, group and server-capability flag for each distinct name in ``names.name``.

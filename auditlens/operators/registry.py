@@ -341,7 +341,7 @@ def reassign_objects(requests: DataFrame, catalog_objects: DataFrame) -> Ownersh
     kind = F.lower(F.trim(F.col("object_kind")))
     codes = F.create_map(*[x for k, v in KIND_WORDS.items() for x in (F.lit(k), F.array(*[F.lit(c) for c in v]))])
     req = requests.select(kind.alias("_kind"), "object_name", "new_owner").distinct()
-    judged = req.withColumn("reason", F.when(kind_is(F.col("_kind"), FOLLOWING_KINDS), "follows_table")
+    judged = req.withColumn("reason", F.when(F.col("_kind").isin(*FOLLOWING_KINDS), "follows_table")
                             .when(codes[F.col("_kind")].isNull(), "unsupported_kind"))
     usable = (judged.where(F.col("reason").isNull())
               .select(F.explode(codes[F.col("_kind")]).alias("kind_code"),
@@ -358,10 +358,6 @@ def reassign_objects(requests: DataFrame, catalog_objects: DataFrame) -> Ownersh
     return OwnershipChange(moved, rejected, apply_ownership(catalog_objects, moved))
 
 
-def kind_is(c: F.Column, words) -> F.Column:
-    return c.isin(*words)
-
-
 def qualified_schema(name: F.Column) -> F.Column:
     """Schema part of 'schema.object'; a bare name is looked up in 'public'."""
     return F.when(F.instr(name, ".") > 0, F.substring_index(name, ".", 1)).otherwise(F.lit("public"))
