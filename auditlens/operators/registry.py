@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from auditlens.config import GROUP_ROLES, MAX_NAME_LENGTH, MEMBER_GROUPS
 from auditlens.functions.names import fold_name
 from auditlens.operators import membership
+from auditlens.session import checkpoint_root
 
 RESERVED_NAMES = tuple(MEMBER_GROUPS)
 OWNERSHIP_COLUMNS = ["schema_name", "object_name", "kind_code", "signature", "old_owner", "new_owner"]
@@ -93,7 +94,9 @@ def register(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame,
     already a member, users get a server role that can log in, and missing schemas are added
     owned by the role.
     """
-    judged = validate_requests(requests, role_base, server_roles, catalog_schemas)
+    # judged once: the refused list, the winners and every new table version read it
+    checkpoint_root(requests.sparkSession)
+    judged = validate_requests(requests, role_base, server_roles, catalog_schemas).checkpoint()
     refused = judged.where(F.col("reason").isNotNull())
     valid = judged.where(F.col("reason").isNull())
     last = (valid.groupBy("role_name")
@@ -429,8 +432,9 @@ def offboard(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame,
                     "bad_new_owner")
               .when(F.col("_srv").isNull(), "registry_only")
               .otherwise("done"))
+    # judged once: the status rows and every new table version read it
     judged = j.select(*keys, status.alias("status"),
-                      F.when(assigns, F.col("_owner_raw")).alias("new_owner"))
+                      F.when(assigns, F.col("_owner_raw")).alias("new_owner")).checkpoint()
     answers = judged.select(*[F.col(k).alias(f"_j{k}") for k in keys], "status", "new_owner")
     per_row = req.join(answers, [F.col(k).eqNullSafe(F.col(f"_j{k}")) for k in keys]).select(
         "role_name", F.col("_disp").alias("disposition"), "new_owner", "status")
