@@ -138,8 +138,10 @@ def connection_limit_breaches(intervals: DataFrame, limit: int = CONNECTION_LIMI
     ev = (live.select("user_name", F.col("opened_at").alias("at"), F.lit(1).alias("delta"))
           .unionByName(live.where(F.col("closed_at").isNotNull())
                        .select("user_name", F.col("closed_at").alias("at"), F.lit(-1).alias("delta"))))
-    net = (ev.groupBy("user_name", "at").agg(F.sum("delta").cast("bigint").alias("delta")).where("delta <> 0")
-           .withColumn("_day", F.to_date("at")))
+    # one shuffle by (user, day): the netting, the day totals and the in-day window all reuse it
+    net = (ev.withColumn("_day", F.to_date("at")).repartition("user_name", "_day")
+           .groupBy("user_name", "_day", "at").agg(F.sum("delta").cast("bigint").alias("delta"))
+           .where("delta <> 0"))
     within = Window.partitionBy("user_name", "_day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("open_count") - F.col("delta")
     checkpoint_root(intervals.sparkSession)

@@ -58,3 +58,27 @@ def sessions_durations_by_app(spark, data_dir):
     for r in ops.session_durations(Tables(spark, data_dir).connection_activity).collect():
         out.setdefault(r["application_name"], []).append(r["duration_seconds"])
     return out
+
+
+def test_breaches_match_reference_sql_where_there_are_breaches(spark):
+    import os
+    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    df = sessions.connection_limit_breaches(spark, larger)
+    expected = rows_of_duck(duck(larger), reference_sql("connection_limit_breaches"))
+    assert len(expected) > 0
+    assert_same_rows(rows_of_spark(df), expected, df.columns)
+
+
+def test_breach_periods_touching_end_to_end_are_one_and_open_ended_ones_have_no_end(spark):
+    import datetime as dt
+    from auditlens.operators import sessions as ops
+    t = dt.datetime(2024, 1, 1, 9)
+    h = dt.timedelta(hours=1)
+    rows = [("s", f"a{i}", t, t + 2 * h) for i in range(5)]          # five sessions 9:00-11:00
+    rows += [("s", f"b{i}", t + 2 * h, t + 4 * h) for i in range(5)]  # five more start as those end
+    rows += [("s", "c0", t + 3 * h, None)]                            # one never ends: peak 6 at 12:00
+    rows += [("s", f"d{i}", t + 10 * h, None) for i in range(4)]      # later, with c0 open: 5 from 19:00 on
+    intervals = spark.createDataFrame(rows, "user_name string, session_id string, opened_at timestamp_ntz, "
+                                            "closed_at timestamp_ntz")
+    got = sorted(tuple(r) for r in ops.connection_limit_breaches(intervals).collect())
+    assert got == [("s", t, t + 4 * h, 6), ("s", t + 10 * h, None, 5)]
