@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlens.llm import exact_dedup, line_dedup
 from auditlens.llm import quality as good
 from auditlens.llm import toxicity as toxic
 
@@ -39,3 +40,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
     model = good.train(documents, _table(spark, data_dir, "labels").where(~held_out))
     return _scored(documents, held_out, good.quality(F.col("text"), model))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with identical texts; the largest identifier of each group stays."""
+    return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"), keep="largest")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once lines that a document with a smaller identifier holds are gone."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.drop_repeated_lines(documents, counts="counts")
+    return cleaned.select("doc_id", "counts.n_lines", "counts.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
