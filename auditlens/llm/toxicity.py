@@ -178,57 +178,72 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 30, rate: float = 0.
     constant = ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share / (1 - share))))
     if len(set(labels.tolist())) < 2:
         return constant
-    words = word_grams(texts)
-    kept, form = _distinct_words(words)
-    if not len(kept):
+    forms, text, grams, sizes = _vocabulary(texts)
+    if not len(forms):
         return constant
     # every distinct word once, with the n-grams seen often enough to be learned
-    _, source, word = np.unique(form, return_index=True, return_inverse=True)
-    source = kept[source]
-    size = np.diff(words.first)[source]
-    laid = np.append(0, np.cumsum(size))
-    grams = words.grams[np.repeat(words.first[source] - laid[:-1], size) + np.arange(laid[-1])]
+    _, source, word = np.unique(forms, return_index=True, return_inverse=True)
+    laid = np.append(0, np.cumsum(sizes))[source]
+    size = sizes[source]
+    grams = grams[np.repeat(laid - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum())]
     seen = np.bincount(grams, weights=np.repeat(np.bincount(word), size), minlength=BUCKETS)
-    least = min(LEAST_SEEN, max(2, len(texts) // 25))
-    learned = np.flatnonzero(seen >= least)
+    learned = np.flatnonzero(seen >= min(LEAST_SEEN, max(2, len(texts) // 25)))
     if not len(learned):
         return constant
-    row = np.full(BUCKETS, -1)
+    row = np.full(BUCKETS, -1, np.int32)
     row[learned] = np.arange(len(learned))
     use = row[grams] >= 0
-    gram, of_word = row[grams[use]], np.repeat(np.arange(len(source)), size)[use]
+    gram, of_word = row[grams[use]], np.repeat(np.arange(len(source), dtype=np.int32), size)[use]
+    del grams, use
     word_first = np.flatnonzero(np.diff(of_word, prepend=-1))
     by_gram = np.argsort(gram, kind="stable")
     gram_first = np.flatnonzero(np.diff(gram[by_gram], prepend=-1))
-    scale = (1 / size).astype(np.float32)[:, None]
-    text = words.text[kept]
+    word_by_gram, has_grams = of_word[by_gram], of_word[word_first]
+    del by_gram, of_word
+    scale = (1 / size).astype(np.float32)
     phrases = _phrase_starts(text)
-    phrase = np.repeat(np.arange(len(phrases)), np.diff(np.append(phrases, len(text))))
+    counts = np.diff(np.append(np.flatnonzero(np.diff(text[phrases], prepend=-1)), len(phrases)))
     by_word = np.argsort(word, kind="stable")
     use_first = np.flatnonzero(np.diff(word[by_word], prepend=-1))
+    phrase_by_word = np.repeat(np.arange(len(phrases)), np.diff(np.append(phrases, len(text))))[by_word]
+
+    def summed(values: np.ndarray, index: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Sums over stretches of ``values[:, index]``, one dimension after another to save memory."""
+        return np.stack([np.add.reduceat(v[index], first) for v in values])
 
     rng = np.random.default_rng(seed)
-    embeddings = rng.normal(0, 0.1, (len(learned), DIMENSIONS)).astype(np.float32)
+    embeddings = rng.normal(0, 0.1, (DIMENSIONS, len(learned))).astype(np.float32)
     softmax = rng.normal(0, 1, DIMENSIONS).astype(np.float32)
     bias = np.float32(-1)
     steps = [_Adam(rate) for _ in range(3)]
-    vectors = np.zeros((len(source), DIMENSIONS), np.float32)
+    vectors = np.zeros((DIMENSIONS, len(source)), np.float32)
     for _ in range(epochs):
-        vectors[of_word[word_first]] = np.add.reduceat(embeddings[gram], word_first)
-        means = np.add.reduceat((vectors * scale)[word], phrases) / np.float32(PHRASE_WORDS)
-        found, pooled, weight = _pool(means @ softmax + bias, text[phrases])
+        vectors[:, has_grams] = summed(embeddings, gram, word_first)
+        means = summed(vectors * scale, word, phrases) / np.float32(PHRASE_WORDS)
+        found, pooled, weight = _pool(softmax @ means + bias, text[phrases])
         error = (1 / (1 + np.exp(-pooled)) - labels[found]) / len(texts)
-        counts = np.diff(np.append(np.flatnonzero(np.diff(text[phrases], prepend=-1)), len(phrases)))
         error = (np.repeat(error, counts) * weight).astype(np.float32)
-        back = (error / PHRASE_WORDS)[:, None] * softmax
-        back = np.add.reduceat(back[phrase[by_word]], use_first) * scale
-        gradients = (np.add.reduceat(back[of_word[by_gram]], gram_first), means.T @ error, error.sum())
+        back = summed(softmax[:, None] * (error / PHRASE_WORDS), phrase_by_word, use_first) * scale
+        gradients = (summed(back, word_by_gram, gram_first), means @ error, error.sum())
         embeddings, softmax, bias = (s(v, g) for s, v, g in zip(steps, (embeddings, softmax, bias), gradients))
     gram_logits = np.zeros(BUCKETS, np.float32)
-    gram_logits[learned] = embeddings @ softmax
+    gram_logits[learned] = softmax @ embeddings
     return ToxicityModel(gram_logits, float(bias))
 
 
+def _vocabulary(texts: list[str], block_chars: int = 300_000) -> tuple[np.ndarray, ...]:
+    """Each text's distinct words in reading order: their hashes, their text, their n-grams and how many."""
+    parts = []
+    for part in blocks(texts, block_chars):
+        words = word_grams(texts[part])
+        kept, form = _distinct_words(words)
+        size = np.diff(words.first)[kept]
+        laid = np.append(0, np.cumsum(size))
+        grams = words.grams[np.repeat(words.first[kept] - laid[:-1], size) + np.arange(laid[-1])]
+        parts.append((form, words.text[kept] + part.start, grams.astype(np.int32), size))
+    return tuple(np.concatenate(p) for p in zip(*parts))
+
+
 def train(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Fit a model on up to ``per_class`` documents of each class of ``labels.toxic``."""
     return fit(*labelled_sample(documents, labels, "toxic", per_class))
