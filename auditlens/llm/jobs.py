@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import exact_dedup, line_dedup
+from auditlens.llm import decontamination, exact_dedup, line_dedup, span_dedup
 from auditlens.llm import quality as good
 from auditlens.llm import toxicity as toxic
 
@@ -52,3 +52,15 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = line_dedup.drop_repeated_lines(documents, counts="counts")
     return cleaned.select("doc_id", "counts.n_lines", "counts.n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of sentences that stand earlier in the corpus, each with the document that has them first."""
+    return span_dedup.repeated_spans(_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of ten words that a benchmark item holds too."""
+    found = decontamination.benchmark_overlap(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")

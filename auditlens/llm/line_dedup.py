@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlens.llm.words import text_hash, without
 from auditlens.session import scratch_path
 
 FAN_OUT = 2
@@ -37,11 +38,6 @@ def lines_of(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def text_hash(text: Column) -> Column:
-    """Tells texts of repeated rows apart that share an identifier."""
-    return F.xxhash64(F.coalesce(text, F.lit("")))
-
-
 class LineRuns:
     """The hashes of all lines seen so far, as levels of sorted runs under ``folder``."""
 
@@ -120,13 +116,6 @@ def repeated_line_places(documents: DataFrame, batches: int = BATCHES, least_cha
     return places.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
 
-def _without(lines: Column, places: Column) -> Column:
-    """The lines but those at ``places``: the stretches between them, joined."""
-    ends = F.concat(F.array(F.lit(-1)), places, F.array(F.size(lines)))
-    stretch = lambda i: F.slice(lines, F.element_at(ends, i) + 2, F.element_at(ends, i + 1) - F.element_at(ends, i) - 1)
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.size(places) + 1), stretch))
-
-
 def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES, least_chars: int = LEAST_CHARS,
                         folder: str | None = None, counts: str | None = None) -> DataFrame:
     """The documents with repeated lines taken out of ``text``; all other columns stay as they are.
@@ -140,7 +129,7 @@ def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES, least_char
     joined = own.join(places, (F.col("own.doc_id") == F.col("found.doc_id"))
                       & (text_hash(F.col("own.text")) == F.col("found.text_hash")), "left")
     kept = F.when(F.col("found.places").isNull(), text).otherwise(
-        F.array_join(_without(lines_of(text), F.col("found.places")), "\n"))
+        F.array_join(without(lines_of(text), F.col("found.places")), "\n"))
     columns = [kept.alias(c) if c == "text" else F.col(f"own.`{c}`") for c in documents.columns]
     if counts:
         columns.append(F.struct(F.size(lines_of(text)).cast("long").alias("n_lines"),
