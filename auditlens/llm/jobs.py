@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import decontamination, exact_dedup, line_dedup, span_dedup
+from auditlens.llm import decontamination, exact_dedup, line_dedup, near_dedup, span_dedup
 from auditlens.llm import quality as good
 from auditlens.llm import toxicity as toxic
 
@@ -64,3 +64,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.benchmark_overlap(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles; the smallest identifier stays."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
