@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import decontamination, exact_dedup, line_dedup, near_dedup, span_dedup
+from auditlens.llm import decontamination, exact_dedup, line_dedup, near_dedup, packing, span_dedup
 from auditlens.llm import quality as good
 from auditlens.llm import toxicity as toxic
 
@@ -69,3 +69,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles; the smallest identifier stays."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in the training sequences."""
+    pieces = packing.pack(_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
