@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import decontamination, exact_dedup, line_dedup, near_dedup, packing, span_dedup
+from auditlens.llm import decontamination, exact_dedup, licenses, line_dedup, near_dedup, packing, span_dedup
+from auditlens.llm import personal_data as personal
 from auditlens.llm import quality as good
 from auditlens.llm import toxicity as toxic
 
@@ -75,3 +76,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     pieces = packing.pack(_table(spark, data_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, and lines of documents, that are a known licence text or notice."""
+    return licenses.license_matches(_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data of each kind every document holds, and where."""
+    found = _table(spark, data_dir, "documents").select("doc_id", personal.personal_spans(F.col("text")).alias("found"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("found", lambda s: s["kind"].isin(*personal.BASE_KINDS))
+    return found.select("doc_id", *(count(kind) for kind in personal.BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
