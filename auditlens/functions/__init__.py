@@ -1,10 +1,10 @@
 """Column-level helpers: every one returns a native Spark ``Column`` (no Python UDFs)."""
 
-from auditlens.functions.names import fold_name, like_regex, matches_like
+from auditlens.functions.names import fold_name, matches_like
 from auditlens.functions.text import pid_from_session, session_id_from, strip_schema
 from auditlens.functions.times import local_date, parse_log_time, to_local
 
 __all__ = [
-    "fold_name", "like_regex", "matches_like", "pid_from_session", "session_id_from", "strip_schema",
+    "fold_name", "matches_like", "pid_from_session", "session_id_from", "strip_schema",
     "local_date", "parse_log_time", "to_local",
 ]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,24 +28,7 @@ def fold_text(value: str | None) -> str | None:
     return t.lower()
 
 
-def like_regex(pattern: str) -> str:
-    """Translate a SQL LIKE pattern without escape character into an anchored regex.
-
-    ``%`` is any run of characters (newlines included), ``_`` any one character; everything
-    else matches itself, case-sensitively.
-    """
-    out = []
-    for ch in pattern:
-        if ch == "%":
-            out.append(".*")
-        elif ch == "_":
-            out.append(".")
-        else:
-            out.append(re.escape(ch))
-    return "(?s)^" + "".join(out) + "$"
-
-
 def matches_like(col: Column | str, pattern: str) -> Column:
     """True when the column matches the LIKE pattern as a whole, with no escape character."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(like_regex(pattern))
+    return c.like(pattern.replace("\\", "\\\\"))

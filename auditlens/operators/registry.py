@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.config import GROUP_ROLES, MAX_NAME_LENGTH, MEMBER_GROUPS
+from auditlens.config import ADMIN_ROLE, GROUP_ROLES, MAX_NAME_LENGTH, MEMBER_GROUPS
 from auditlens.functions.names import fold_name
 from auditlens.operators import membership
 from auditlens.session import checkpoint_root
@@ -384,28 +384,30 @@ class Offboarding:
     role_grants: DataFrame
     server_roles: DataFrame
     object_actions: DataFrame
+    schema_actions: DataFrame
     catalog_objects: DataFrame
     catalog_schemas: DataFrame
 
 
 def offboard(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame, server_roles: DataFrame,
-             catalog_objects: DataFrame, catalog_schemas: DataFrame, acting_user: str) -> Offboarding:
+             catalog_objects: DataFrame, catalog_schemas: DataFrame, acting_user: str,
+             without_server_role: bool = False) -> Offboarding:
     """Judge and apply removal requests; every request row gets a status.
 
-    The named group edge is revoked first. Status is the first of 'unknown_role',
-    'remains_member', 'bad_disposition', 'conflicting_options', 'bad_new_owner',
-    'registry_only', else 'done'. Done and registry-only roles lose their registry row; roles
-    dropped from the server lose their server role and every edge; objects of done roles are
-    labelled keep, drop or reassign. Activity history is never touched.
+    The named group edge is revoked first. Status is the first of 'unknown_role', 'registry_only',
+    'remains_member', 'bad_disposition', 'conflicting_options', 'bad_new_owner', else 'done'. Done and registry-only roles lose their registry row; roles
+    dropped from the server lose their server role and every edge; objects and schemas of done roles
+    are labelled keep, drop or reassign, with ``without_server_role`` those of registry-only roles
+    too. Activity history is never touched.
     """
     group_of = F.create_map(*[x for k, v in GROUP_ROLES.items() for x in (F.lit(k), F.lit(v))])
     disp = F.coalesce(F.regexp_replace(F.lower(F.trim(F.col("disposition"))), "-", "_"), F.lit("assign"))
     req = requests.select(
         "role_name", "group_name", F.coalesce("drop_from_server", F.lit(False)).alias("_drop_server"),
         F.coalesce("ok_if_remains_member", F.lit(True)).alias("_ok_member"), disp.alias("_disp"),
-        F.coalesce(F.col("new_owner"), F.lit(acting_user)).alias("_owner_raw"),
+        F.coalesce(fold_name("new_owner"), F.lit(acting_user)).alias("_owner"),
         group_of[F.lower(F.trim(F.col("group_name")))].alias("_group"))
-    keys = ["role_name", "group_name", "_drop_server", "_ok_member", "_disp", "_owner_raw", "_group"]
+    keys = ["role_name", "group_name", "_drop_server", "_ok_member", "_disp", "_owner", "_group"]
     distinct_req = req.select(*keys).distinct()
 
     reaches_group = (membership.group_memberships(role_grants)
@@ -415,26 +417,26 @@ def offboard(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame,
              .join(edges, "role_name")
              .where(F.col("_group").isNull() | (F.col("_via") != F.col("_group")))
              .join(reaches_group, "_via")
-             .select("role_name", "_group").distinct().withColumn("_still", F.lit(True)))
-    owner = F.trim(F.col("_owner_raw"))
+             .select(F.col("role_name").alias("_member"), F.col("_group").alias("_left")).distinct()
+             .withColumn("_still", F.lit(True)))
     srv = server_roles.select("role_name", F.lit(True).alias("_srv"))
     owners_on_server = server_roles.select(F.col("role_name").alias("_owner_name"), F.lit(True).alias("_owner_srv"))
     j = (distinct_req.join(role_base.select("role_name", F.lit(True).alias("_reg")), "role_name", "left")
-         .join(still, ["role_name", "_group"], "left")
+         .join(still, (F.col("role_name") == F.col("_member")) & F.col("_group").eqNullSafe(F.col("_left")), "left")
          .join(srv, "role_name", "left")
-         .join(owners_on_server, F.col("_owner_raw") == F.col("_owner_name"), "left"))
+         .join(owners_on_server, F.col("_owner") == F.col("_owner_name"), "left"))
     assigns = F.col("_disp").isin("assign", "xfer")
     status = (F.when(F.col("_reg").isNull(), "unknown_role")
+              .when(F.col("_srv").isNull(), "registry_only")
               .when(F.col("_still").isNotNull() & ~F.col("_ok_member"), "remains_member")
               .when(~F.col("_disp").isin(*DISPOSITIONS), "bad_disposition")
               .when(F.col("_disp").isin("as_is", "drop") & F.col("_drop_server"), "conflicting_options")
-              .when(assigns & ((owner == "") | F.col("_owner_srv").isNull() | F.col("_owner_raw").startswith("grp_")),
-                    "bad_new_owner")
-              .when(F.col("_srv").isNull(), "registry_only")
+              .when(assigns & ((F.trim("_owner") == "") | F.col("_owner_srv").isNull()
+                               | F.col("_owner").isin(*GROUP_ROLES.values(), ADMIN_ROLE)), "bad_new_owner")
               .otherwise("done"))
     # judged once: the status rows and every new table version read it
     judged = j.select(*keys, status.alias("status"),
-                      F.when(assigns, F.col("_owner_raw")).alias("new_owner")).checkpoint()
+                      F.when(assigns, F.col("_owner")).alias("new_owner")).checkpoint()
     answers = judged.select(*[F.col(k).alias(f"_j{k}") for k in keys], "status", "new_owner")
     per_row = req.join(answers, [F.col(k).eqNullSafe(F.col(f"_j{k}")) for k in keys]).select(
         "role_name", F.col("_disp").alias("disposition"), "new_owner", "status")
@@ -450,11 +452,13 @@ def offboard(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame,
                   .join(dropped, "role_name", "left_anti"))
     new_base = role_base.join(gone, "role_name", "left_anti")
     new_server = server_roles.join(dropped, "role_name", "left_anti")
-    # one decision per role: the latest-sorting request among its done ones
-    decision = (done.groupBy("role_name").agg(F.max(F.struct("_disp", "new_owner")).alias("_d"))
-                .select("role_name", F.col("_d._disp").alias("_disp"), F.col("_d.new_owner").alias("_new_owner")))
-    action = (F.when(F.col("_disp") == "as_is", "keep").when(F.col("_disp").isin("drop", "drop_c"), "drop")
-              .otherwise("reassign"))
+    # one decision per role: to reassign goes before to drop, and to drop before to keep
+    labelled = effective if without_server_role else done
+    rank = F.when(assigns, 1).when(F.col("_disp").isin("drop", "drop_c"), 2).otherwise(3)
+    decision = (labelled.groupBy("role_name").agg(F.min(F.struct(rank.alias("_rank"), "new_owner")).alias("_d"))
+                .select("role_name", F.element_at(F.array(*map(F.lit, ("reassign", "drop", "keep"))), F.col("_d._rank")).alias("_action"),
+                        F.col("_d.new_owner").alias("_new_owner")))
+    action = F.col("_action")
     actions = (catalog_objects.join(decision, catalog_objects["owner_name"] == decision["role_name"])
                .select("schema_name", "object_name", "kind_code", "signature",
                        F.col("owner_name").alias("old_owner"), action.alias("action"),
@@ -463,10 +467,14 @@ def offboard(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame,
     drops = actions.where(F.col("action") == "drop").select("schema_name", "object_name", "kind_code", "signature",
                                                              F.col("old_owner").alias("owner_name"))
     objs = remove_objects(apply_ownership(catalog_objects, moves), drops)
-    schema_moves = decision.where(F.col("_disp").isin("assign", "xfer"))
-    new_schemas = (catalog_schemas.join(schema_moves, catalog_schemas["owner_name"] == schema_moves["role_name"], "left")
-                   .select("schema_name", F.coalesce(F.col("_new_owner"), F.col("owner_name")).alias("owner_name")))
-    return Offboarding(per_row, new_base, new_grants, new_server, actions, objs, new_schemas)
+    schemas = catalog_schemas.join(decision, catalog_schemas["owner_name"] == decision["role_name"], "left")
+    new_schemas = (schemas.where(~action.eqNullSafe(F.lit("drop")))
+                   .select("schema_name", F.when(action == "reassign", F.col("_new_owner")).otherwise(F.col("owner_name"))
+                           .alias("owner_name")))
+    schema_actions = (schemas.where(action.isNotNull())
+                      .select("schema_name", F.col("owner_name").alias("old_owner"), action.alias("action"),
+                              F.when(action == "reassign", F.col("_new_owner")).alias("new_owner")))
+    return Offboarding(per_row, new_base, new_grants, new_server, actions, schema_actions, objs, new_schemas)
 
 
 def drop_all_students(role_base: DataFrame, role_grants: DataFrame, server_roles: DataFrame,
@@ -476,7 +484,8 @@ def drop_all_students(role_base: DataFrame, role_grants: DataFrame, server_roles
     requests = studs.select(F.col("user_name").alias("role_name"), F.lit("student").alias("group_name"),
                             F.lit(False).alias("drop_from_server"), F.lit(True).alias("ok_if_remains_member"),
                             F.lit("assign").alias("disposition"), F.lit(None).cast("string").alias("new_owner"))
-    return offboard(requests, role_base, role_grants, server_roles, catalog_objects, catalog_schemas, acting_user)
+    return offboard(requests, role_base, role_grants, server_roles, catalog_objects, catalog_schemas, acting_user,
+                    without_server_role=True)
 
 
 def drop_all_teams(role_base: DataFrame, role_grants: DataFrame, server_roles: DataFrame,
@@ -486,7 +495,8 @@ def drop_all_teams(role_base: DataFrame, role_grants: DataFrame, server_roles: D
     requests = teams.select("role_name", F.lit("team").alias("group_name"), F.lit(False).alias("drop_from_server"),
                             F.lit(True).alias("ok_if_remains_member"), F.lit("assign").alias("disposition"),
                             F.lit(None).cast("string").alias("new_owner"))
-    result = offboard(requests, role_base, role_grants, server_roles, catalog_objects, catalog_schemas, acting_user)
+    result = offboard(requests, role_base, role_grants, server_roles, catalog_objects, catalog_schemas, acting_user,
+                      without_server_role=True)
     removed = result.status.where(F.col("status").isin("done", "registry_only")).select("role_name").distinct()
     result.role_grants = result.role_grants.join(removed, "role_name", "left_anti")
     return result

@@ -58,14 +58,14 @@ def role_offboard(spark: SparkSession, data_dir: str, out_folder: str | None = N
     status = result.status.checkpoint()
     publish({"role_base": result.role_base, "role_grants": result.role_grants, "server_roles": result.server_roles,
              "catalog_objects": result.catalog_objects, "catalog_schemas": result.catalog_schemas,
-             "object_actions": result.object_actions}, folder)
+             "object_actions": result.object_actions, "schema_actions": result.schema_actions}, folder)
     return status
 
 
 def _ownership_of(result: registry.Offboarding, spark: SparkSession, folder: str) -> DataFrame:
     publish({"role_base": result.role_base, "role_grants": result.role_grants, "server_roles": result.server_roles,
              "catalog_objects": result.catalog_objects, "catalog_schemas": result.catalog_schemas,
-             "object_actions": result.object_actions}, folder)
+             "object_actions": result.object_actions, "schema_actions": result.schema_actions}, folder)
     actions = spark.read.parquet(table_path(folder, "object_actions"))
     return actions.where("action = 'reassign'").select(*registry.OWNERSHIP_COLUMNS)
 
