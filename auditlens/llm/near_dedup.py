@@ -5,21 +5,24 @@ and a rank that grows along it, so the places of one signature are correlated, e
 independent hashes, and work on a document stops once every place holds a rank that later ones can't beat.
 
 Bands of the signature are buckets that similar documents share. Candidates are confirmed on their full sets, so
-no link is guessed, and the chance that two documents at the threshold share no bucket is about 1 in 100,000.
+no link is guessed, and the chance that two documents at the threshold share no bucket is about 1 in 50,000.
 
 Copies of one set are one node. In a bucket, members are first compared with its smallest node only, and links
-are grouped. Pairs within a bucket are compared only where its members are then still in different groups, so a
-thousand versions of one page cost about a thousand comparisons instead of half a million, and no link that
-would join two groups is left out.
+are grouped. Other pairs within a bucket are compared only where its members are then still in different groups,
+and where they can be similar at all: a document has to share four fifths of its shingles with others to be linked
+with any. So a thousand versions of one page cost about a thousand comparisons instead of half a million, and no
+link that would join two groups is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +31,11 @@ from auditlens.session import checkpoint_root, scratch_path
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80  # per cent
-BANDS = 48
-BAND_ROWS = 7
+BANDS = 36
+BAND_ROWS = 6
 
 LONGS = T.ArrayType(T.LongType())
+_WORDS = 16
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
@@ -208,15 +212,40 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def _confirmed(documents: DataFrame, pairs: DataFrame, words: int, similarity: int) -> DataFrame:
+def _confirmed(sets: DataFrame, pairs: DataFrame, similarity: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    nodes = pairs.select(F.col("a").alias("node")).unionAll(pairs.select(F.col("b").alias("node"))).distinct()
-    texts = documents.select(F.col("doc_id").alias("node"), "text").where("text IS NOT NULL").join(nodes, "node", "left_semi")
-    sets = texts.mapInArrow(_sets(words), texts.select("node").schema.add("shingles", LONGS))
-    a, b = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y")).cast("long")
-    return (pairs.join(a, "a").join(b, "b").select("a", "b", F.size("x").cast("long").alias("nx"), F.size("y").cast("long").alias("ny"), both.alias("both"))
-            .where(F.col("both") * 100 >= (F.col("nx") + F.col("ny") - F.col("both")) * similarity).select("a", "b").distinct())
+    return (pairs.join(a, "a").join(b, "b").select("a", "b", (F.size("x") + F.size("y")).cast("long").alias("sum"), both.alias("both"))
+            .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * similarity).select("a", "b").distinct())
+
+
+def _shared_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """What each node has in common with any other: the number of such shingles, ``common``, and a bit for each.
+
+    The bits are 64 times ``_WORDS``, in the array ``bits``. A bit that one node has and another lacks is a
+    shingle that they do not share.
+    """
+    rows = sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    several = rows.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle")
+    bit = F.expr("shiftleft(1L, cast(pmod(shiftright(shingle, 8), 64) as int))")
+    words = [F.coalesce(F.bit_or(F.when(F.pmod("shingle", F.lit(_WORDS)) == i, bit)), F.lit(0)).alias(f"w{i}") for i in range(_WORDS)]
+    return (rows.join(several, "shingle").groupBy("node").agg(F.count("*").alias("common"), *words)
+            .select("node", "common", F.array(*(f"w{i}" for i in range(_WORDS))).alias("bits")))
+
+
+def _most_overlap(common: Column, bits: Column, other_bits: Column) -> Column:
+    """The most shingles that a node can share with another, by the bits that the other lacks."""
+    lacking = [F.bit_count(F.get(bits, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(other_bits, F.lit(i))))) for i in range(_WORDS)]
+    return common - reduce(add, lacking)
+
+
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members, with their ``component``, of the buckets that hold more than one group."""
+    placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    return placed.join(apart, "bucket")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY,
@@ -243,23 +272,32 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     smallest = nodes.groupBy("bucket").agg(F.min("node").alias("anchor"), F.max("node").alias("other")).where("anchor < other")
     nodes.join(smallest.select("bucket", "anchor"), "bucket").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
+    # the full sets of the nodes that share any bucket
+    of_nodes = (texts.withColumnRenamed("doc_id", "node").join(shared.select("node").distinct(), "node", "left_semi")
+                .mapInArrow(_sets(shingle_words), T.StructType([shared.schema["node"], T.StructField("shingles", LONGS)])))
+    of_nodes.write.parquet(f"{folder}/sets")
+    full = spark.read.schema(of_nodes.schema).parquet(f"{folder}/sets")
 
     sized = F.least("n", "n_shingles") * 100 >= F.greatest("n", "n_shingles") * similarity
     anchors = shared.where("node = anchor").select("bucket", F.col("n_shingles").alias("n")).dropDuplicates(["bucket"])
     pairs = (shared.where("node <> anchor").join(anchors, "bucket").where(sized)
              .select(F.col("anchor").alias("a"), F.col("node").alias("b")).distinct().checkpoint())
-    links = _confirmed(texts, pairs, shingle_words, similarity).checkpoint()
+    links = _confirmed(full, pairs, similarity).checkpoint()
     groups = components(links)
 
-    # buckets whose members are still apart: what is left to compare
-    placed = (shared.join(groups, "node", "left").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component")))
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    left = placed.join(apart, "bucket")
-    right = left.select("bucket", F.col("node").alias("b"), F.col("n_shingles").alias("n"), F.col("component").alias("other"))
-    rest = (left.join(right, "bucket").where("component < other").where(sized)
+    # an overlap of sets x and y at the threshold s is s / (1 + s) of their summed sizes, and s of either size at least
+    members = _apart(shared, groups).checkpoint()
+    common = _shared_shingles(full, members.select("node").distinct())
+    left = members.join(common, "node").where(F.col("common") * 100 >= F.col("n_shingles") * similarity)
+    right = left.select("bucket", F.col("node").alias("b"), F.col("n_shingles").alias("n"), F.col("component").alias("other"),
+                        F.col("common").alias("c"), F.col("bits").alias("o"))
+    overlap = F.least(_most_overlap(F.col("common"), F.col("bits"), F.col("o")), _most_overlap(F.col("c"), F.col("o"), F.col("bits")))
+    enough = overlap * (100 + similarity) >= (F.col("n") + F.col("n_shingles")) * similarity
+    own = left["bucket"] == right["bucket"]
+    rest = (left.join(right, own & (F.col("component") < F.col("other")) & sized & enough)
             .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti").checkpoint())
-    more = _confirmed(texts, rest, shingle_words, similarity).checkpoint()
+    more = _confirmed(full, rest, similarity).checkpoint()
     if not more.isEmpty():
         groups = components(links.unionAll(more))
 
