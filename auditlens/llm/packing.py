@@ -11,6 +11,7 @@ can then fill its windows on its own: no queue, and no hot source, is ever walke
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 
@@ -26,68 +27,44 @@ SEQUENCE_TOKENS = 1024
 WINDOW_SEQUENCES = 128
 END_ID = 0
 
-# Words whose ids a task remembers; the memory is emptied when it is full.
-_REMEMBERED = 400_000
+# How byte-level BPE splits a text before it merges bytes; names of special tokens and the ids they have.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
 
 
-class Encoder:
-    """Token ids of texts, with the ids of every word remembered.
+def encoder(ranks: bytes):
+    """A function from a text to its token ids (unsigned 32-bit), for a file of base64 tokens and their ranks."""
+    import tiktoken
+    pairs = (line.split() for line in ranks.splitlines())
+    encoding = tiktoken.Encoding("byte-level BPE", pat_str=SPLIT, mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
+                                 special_tokens=SPECIAL)
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
-    Byte-level BPE splits a text before white space, so a word with the blank before it has the same ids wherever
-    it stands. Texts with runs of white space before a blank are encoded whole.
-    """
 
-    def __init__(self, tokenizer_json: str) -> None:
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.ids: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids, as little-endian unsigned 32-bit numbers."""
-        if len(self.ids) > _REMEMBERED:
-            self.ids.clear()
-        split = []
-        for text in texts:
-            words = text.split(" ")
-            # a blank after white space belongs to one run with it
-            if any(not w or w[-1].isspace() for w in words[:-1]):
-                split.append([text])
-            else:
-                split.append([words[0], *[" " + w for w in words[1:]]])
-        new = list({w for words in split for w in words}.difference(self.ids))
-        self.ids.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
-
-
-def _tokenise(tokenizer_json: str, end_id: int):
+def _tokenise(ranks: bytes, end_id: int):
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ids of every document, and how many tokens of its source this task had before it."""
         from pyspark import TaskContext
-        encode, task, sent = Encoder(tokenizer_json), TaskContext.get().partitionId(), {}
-        end = np.array([end_id], np.uint32).tobytes()
+        encode, task, sent = encoder(ranks), TaskContext.get().partitionId(), {}
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                ids = [found + end for found in encode(batch.column("text").to_pylist())]
+                ids = [np.append(encode(text), np.uint32(end_id)) for text in batch.column("text").to_pylist()]
                 before = []
                 for source, found in zip(batch.column("source").to_pylist(), ids):
                     before.append(sent.get(source, 0))
-                    sent[source] = before[-1] + len(found) // 4
+                    sent[source] = before[-1] + len(found)
                 n = batch.num_rows
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), batch.column("source"), pa.array([task] * n, pa.int32()), pa.array(before, pa.int64()),
-                     pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([_narrow(x) for x in ids], pa.binary())],
+                     pa.array([len(x) for x in ids], pa.int64()), pa.array([_narrow(x) for x in ids], pa.binary())],
                     names=["doc_id", "source", "task", "before", "doc_tokens", "ids"])
     return tokenise
 
 
-def _narrow(ids: bytes) -> bytes:
+def _narrow(ids: np.ndarray) -> bytes:
     """The ids in 16 bits where they all fit, marked by the first byte."""
-    wide = np.frombuffer(ids, np.uint32)
-    return b"2" + wide.astype(np.uint16).tobytes() if wide.max(initial=0) < 1 << 16 else b"4" + ids
+    return b"2" + ids.astype(np.uint16).tobytes() if ids.max(initial=0) < 1 << 16 else b"4" + ids.tobytes()
 
 
 def _widen(ids: bytes) -> bytes:
@@ -135,16 +112,17 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, shares: dict[s
     ``shares`` are the target proportions of the sources, each above 0; a source without one gets the share it
     has of all tokens, as do all by default, so that no source runs out before the others. Null texts count as
     empty and are packed as their closing id. Rows without a source are one source. Repeated rows are packed as
-    often as they occur. ``tokenizer_file`` defaults to the byte-level BPE in the folder TOKENIZER_DIR.
+    often as they occur. ``tokenizer_file`` (tokens and
+    their ranks) defaults to the byte-level BPE in the folder TOKENIZER_DIR.
     """
     spark = documents.sparkSession
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        tokenizer_json = file.read()
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
     texts = documents.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.coalesce("text", F.lit("")).alias("text"))
     schema = T.StructType([texts.schema["doc_id"], texts.schema["source"], T.StructField("task", T.IntegerType()), T.StructField("before", T.LongType()),
                            T.StructField("doc_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
     folder = scratch_path(spark, "packing")
-    texts.mapInArrow(_tokenise(tokenizer_json, end_id), schema).write.parquet(f"{folder}/tokens")
+    texts.mapInArrow(_tokenise(ranks, end_id), schema).write.parquet(f"{folder}/tokens")
     tokens = spark.read.schema(schema).parquet(f"{folder}/tokens")
 
     # one row a task and source: where the task's documents start in their queue, and what the queue earns a window
