@@ -73,12 +73,14 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
         F.when(of_item(n), _windows(F.col("words"), n)).otherwise(no_windows) for n in lengths))).alias("w"))
         .groupBy("w.passage").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")))
 
-    texts = documents.select(*text_key(F.col("text")), words_of(F.col("text")).alias("words"))
+    texts = documents.select("doc_id", *text_key(F.col("text")), words_of(F.col("text")).alias("words"))
     prints = F.array_distinct(F.concat(*(window_prints(F.col("words"), n, window, gram) for n in lengths)))
-    found = (texts.select("t1", "t2", F.explode(prints).alias("print")).join(wanted.distinct(), "print")
-             .groupBy("t1", "t2").agg(F.collect_set("print").alias("found")))
-    # the few texts with a common fingerprint, each once
-    suspects = (documents.select(*text_key(F.col("text")), "text").join(found, ["t1", "t2"])
+    found = (texts.select("doc_id", "t1", "t2", F.explode(prints).alias("print")).join(wanted.distinct(), "print")
+             .groupBy("t1", "t2").agg(F.collect_set("print").alias("found"), F.min("doc_id").alias("of")).alias("f"))
+    # the few texts with a common fingerprint, of all copies only the first
+    own = documents.select("doc_id", *text_key(F.col("text")), "text").alias("d")
+    suspects = (own.join(found, (F.col("d.t1") == F.col("f.t1")) & (F.col("d.t2") == F.col("f.t2")) & F.col("doc_id").eqNullSafe(F.col("of")))
+                .select("d.t1", "d.t2", "text", "found")
                 .groupBy("t1", "t2").agg(F.first("text").alias("text"), F.first("found").alias("found"))
                 .select("t1", "t2", "found", words_of(F.col("text")).alias("words")))
     hits = suspects.select("t1", "t2", F.explode(F.concat(*(
