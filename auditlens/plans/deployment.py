@@ -26,3 +26,10 @@ ACTING_USER = "ins_velmora"
 
 # Pattern an instructor passes to the timeline for a group of users.
 INSTRUCTOR_USER_PATTERN = "  L_I%"
+
+# Deadline of the assignment whose tables are listed, UTC.
+DEADLINE = dt.datetime(2024, 3, 2, 5, 0, 0)
+
+# Abbreviations of the local zone in summer and winter, and their offsets from UTC in hours.
+SUMMER_ZONE = ("EDT", -4)
+WINTER_ZONE = ("EST", -5)

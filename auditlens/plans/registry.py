@@ -62,6 +62,18 @@ def role_offboard(spark: SparkSession, data_dir: str, out_folder: str | None = N
     return status
 
 
+def offboard_ownership_plan(spark: SparkSession, data_dir: str, acting_user: str = dep.ACTING_USER) -> DataFrame:
+    """Every schema and object of roles about to be removed, and whether it is kept, dropped or given to whom."""
+    t = Tables(spark, data_dir)
+    result = registry.offboard(t.offboard_requests, t.role_base, t.role_grants, t.server_roles, t.catalog_objects,
+                               t.catalog_schemas, acting_user)
+    schemas = result.schema_actions.selectExpr("'schema' AS item_type", "schema_name", "CAST(NULL AS string) AS object_name",
+                                               "CAST(NULL AS string) AS kind_code", "CAST(NULL AS string) AS signature", "old_owner",
+                                               "action AS decision", "new_owner")
+    return schemas.unionByName(result.object_actions.selectExpr(
+        "'object' AS item_type", "schema_name", "object_name", "kind_code", "signature", "old_owner", "action AS decision", "new_owner"))
+
+
 def _ownership_of(result: registry.Offboarding, spark: SparkSession, folder: str) -> DataFrame:
     publish({"role_base": result.role_base, "role_grants": result.role_grants, "server_roles": result.server_roles,
              "catalog_objects": result.catalog_objects, "catalog_schemas": result.catalog_schemas,

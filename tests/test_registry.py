@@ -12,7 +12,7 @@ from auditlens.sources.tables import Tables
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 
-@pytest.mark.parametrize("name", ["registry_validate", "registry_register", "role_offboard", "drop_all_students",
+@pytest.mark.parametrize("name", ["registry_validate", "registry_register", "role_offboard", "offboard_ownership_plan", "drop_all_students",
                                   "drop_all_teams"])
 def test_job_matches_reference_sql(spark, data_dir, name):
     df = getattr(registry, name)(spark, data_dir)
