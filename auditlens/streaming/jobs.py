@@ -98,28 +98,35 @@ class DdlCapture:
     """Captures trigger payloads into the DDL log exactly once.
 
     Rows of one firing may arrive in different batches, so each batch stores, per firing of
-    a registered user, the smallest object it saw; the log's streamed part is the merge of
-    those partials (the smallest over all batches), validated and without rows already stored.
+    a registered user, the smallest object it saw. The merge of those partials (the smallest over
+    all batches), validated and without rows already stored, is then written to ``<folder>/added``
+    and the refused rows with their reason to ``<folder>/rejected``; the newest ``batch=<id>``
+    folder of each is the complete table. Once the added rows have been moved to the stored log,
+    start anew with an empty folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, role_base: DataFrame, stored: DataFrame):
         self.role_base = role_base
         self.stored = stored
-        self.partials = BatchFolder(spark, f"{folder}/firings", FIRING_PARTIAL)
+        self.partials = BatchFolder(spark, f"{folder}/firings", FIRING_PARTIAL, _smallest_object)
+        self.added = BatchFolder(spark, f"{folder}/added", schemas.DDL_ACTIVITY)
+        self.refused = BatchFolder(spark, f"{folder}/rejected",
+                                   T.StructType([*schemas.DDL_ACTIVITY.fields, T.StructField("reason", T.StringType())]))
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         users = membership.registered_users(self.role_base).select(F.col("role_name").alias("user_name"))
         self.partials.write(_smallest_object(events.join(users, "user_name", "left_semi")), batch_id)
-
-    def _rows(self) -> DataFrame:
-        merged = _smallest_object(self.partials.read())
-        return ingest.ddl_events(merged, self.role_base)
+        rows = ingest.ddl_events(_smallest_object(self.partials.read()), self.role_base).persist()
+        accepted, rejected = ingest.capture_ddl(rows, self.stored, self.role_base)
+        self.added.write(accepted, batch_id)
+        self.refused.write(rejected, batch_id)
+        rows.unpersist()
 
     def appended(self) -> DataFrame:
-        return ingest.capture_ddl(self._rows(), self.stored, self.role_base)[0]
+        return self.added.latest()
 
     def rejected(self) -> DataFrame:
-        return ingest.capture_ddl(self._rows(), self.stored, self.role_base)[1]
+        return self.refused.latest()
 
 
 # ---------------------------------------------------------------------------------------------
@@ -158,7 +165,7 @@ class SessionTracker:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.partials = BatchFolder(spark, f"{folder}/sessions", SESSION_PARTIAL)
+        self.partials = BatchFolder(spark, f"{folder}/sessions", SESSION_PARTIAL, _merge_sessions)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         self.partials.write(_session_partials(rows), batch_id)
@@ -170,6 +177,12 @@ class SessionTracker:
                 .select(F.col("first_c.user").alias("user_name"), "session_id",
                         pid_from_session("session_id").alias("pid"), F.col("first_c.at").alias("session_started_at")))
 
+    def owners(self, rows: DataFrame) -> DataFrame:
+        """Everyone who owns, or owned before the last batch, a session that ``rows`` mention."""
+        touched = rows.select("session_id").distinct()
+        return (self.partials.read().join(touched, "session_id", "left_semi").where(F.col("first_c").isNotNull())
+                .select(F.col("first_c.user").alias("user_name")))
+
     def intervals(self, users: DataFrame | None = None) -> DataFrame:
         """Merged sessions with a connection: user, session_id, opened_at, closed_at.
 
@@ -206,6 +219,13 @@ SUMMARY_PARTIAL = T.StructType([
     T.StructField("connection_count", T.LongType()), T.StructField("last_connection_at", T.TimestampNTZType())])
 
 
+SUMMARY = T.StructType([
+    T.StructField("user_name", T.StringType()), T.StructField("ddl_count", T.LongType()),
+    T.StructField("last_ddl_operation", T.StringType()), T.StructField("last_ddl_object", T.StringType()),
+    T.StructField("last_ddl_activity_at", T.TimestampNTZType()), T.StructField("connection_count", T.LongType()),
+    T.StructField("last_connection_at", T.TimestampNTZType())])
+
+
 def activity_events(ddl_rows: DataFrame, connection_rows: DataFrame) -> DataFrame:
     """Both logs as one stream of (user_name, kind, at, ddl_operation, ddl_object); kind is 'DDL', 'C' or 'D'."""
     ddl = ddl_rows.select("user_name", F.lit("DDL").alias("kind"), F.col("statement_started_at_utc").alias("at"),
@@ -216,11 +236,22 @@ def activity_events(ddl_rows: DataFrame, connection_rows: DataFrame) -> DataFram
     return ddl.unionByName(conn)
 
 
+def _merge_summaries(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("user_name").agg(
+        F.sum("ddl_count").alias("ddl_count"), F.max("last_ddl").alias("last_ddl"),
+        F.sum("connection_count").alias("connection_count"), F.max("last_connection_at").alias("last_connection_at"))
+
+
 class SummaryKeeper:
-    """Keeps every user's activity summary current as both logs stream in."""
+    """Keeps every user's activity summary current as both logs stream in.
+
+    After each batch the whole summary table, one row per user, is written to ``<folder>/table``;
+    its newest ``batch=<id>`` folder is the current one.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.partials = BatchFolder(spark, f"{folder}/summary", SUMMARY_PARTIAL)
+        self.partials = BatchFolder(spark, f"{folder}/summary", SUMMARY_PARTIAL, _merge_summaries)
+        self.table = BatchFolder(spark, f"{folder}/table", SUMMARY)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         ddl = F.col("kind") == "DDL"
@@ -232,11 +263,13 @@ class SummaryKeeper:
             F.count_if(conn).alias("connection_count"),
             F.max(F.when(conn, F.col("at"))).alias("last_connection_at"))
         self.partials.write(partial, batch_id)
+        self.table.write(self._current(), batch_id)
 
     def summary(self) -> DataFrame:
-        merged = self.partials.read().groupBy("user_name").agg(
-            F.sum("ddl_count").alias("ddl_count"), F.max("last_ddl").alias("last_ddl"),
-            F.sum("connection_count").alias("connection_count"), F.max("last_connection_at").alias("last_connection_at"))
+        return self.table.latest()
+
+    def _current(self) -> DataFrame:
+        merged = _merge_summaries(self.partials.read())
         return merged.select("user_name", F.col("ddl_count").cast("bigint"), F.col("last_ddl.op").alias("last_ddl_operation"),
                              F.col("last_ddl.obj").alias("last_ddl_object"),
                              F.col("last_ddl.at").alias("last_ddl_activity_at"),
@@ -268,7 +301,9 @@ class LimitAlerts:
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         self.sessions(rows, batch_id)
-        touched = (rows.select("user_name").distinct().join(self.students, "user_name", "left_semi"))
+        # an earlier connection under another name moves a session from one student to another: both change
+        touched = (rows.select("user_name").unionByName(self.sessions.owners(rows)).distinct()
+                   .join(self.students, "user_name", "left_semi"))
         intervals = self.sessions.intervals(touched).join(touched, "user_name", "left_semi")
         breaches = sessions.connection_limit_breaches(intervals, self.limit)
         markers = touched.join(breaches.select("user_name"), "user_name", "left_anti").select(

@@ -8,11 +8,14 @@ resumes from its checkpoint with no loss and no duplicates.
 Reports that must combine rows arriving in different batches (a trigger firing split across
 batches, a session whose connection and disconnection arrive apart) store per-batch partial
 aggregates; readers merge the partials with the same associative aggregate (min, max, sum,
-or), so the merge can also be run over any group of old batches to fold them into one.
+or). Every ``FOLD_AFTER`` batches the older ones are folded into one by that merge, so a batch
+reads the state as it stands plus a few partials, however long the stream has run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -20,26 +23,54 @@ from pyspark.sql.types import LongType, StructField, StructType
 from auditlens.sources.sinks import list_batches
 
 
+FOLD_AFTER = 8
+
+
 class BatchFolder:
-    """A folder of micro-batch outputs partitioned by ``batch``."""
+    """A folder of micro-batch outputs partitioned by ``batch``.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    ``merge``, for folders of partial aggregates, turns many partials into fewer with the same meaning.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType,
+                 merge: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.columns = [f.name for f in schema.fields]
+        self.merge = merge
+        self.folded = f"{folder}-folded"
+
+    def _last_fold(self, before_batch: int | None) -> int:
+        if self.merge is None:
+            return -1
+        return max((b for b in list_batches(self.spark, self.folded) if before_batch is None or b < before_batch), default=-1)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        cols = [f.name for f in self.schema.fields]
-        (rows.select(*cols).withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.folder))
+        """Store a batch's output in place of any earlier attempt's, also when there is none this time."""
+        if self.merge is not None:
+            last = self._last_fold(batch_id)
+            waiting = [b for b in list_batches(self.spark, self.folder) if last < b < batch_id]
+            if len(waiting) >= FOLD_AFTER:
+                (self.merge(self.read(before_batch=batch_id)).select(*self.columns)
+                 .write.mode("overwrite").parquet(f"{self.folded}/batch={max(waiting)}"))
+        rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """All batch outputs (or those before ``before_batch``), without the batch column."""
-        df = self.read_with_batch()
+        last = self._last_fold(before_batch)
+        df = self.read_with_batch().where(F.col("batch") > last)
         if before_batch is not None:
             df = df.where(F.col("batch") < before_batch)
-        return df.select(*[f.name for f in self.schema.fields])
+        df = df.select(*self.columns)
+        return df if last < 0 else df.unionByName(self.spark.read.schema(self.schema).parquet(f"{self.folded}/batch={last}"))
+
+    def latest(self) -> DataFrame:
+        """The last batch's output alone, for folders whose every batch is a complete table."""
+        batches = list_batches(self.spark, self.folder)
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch={max(batches)}")
 
     def read_with_batch(self) -> DataFrame:
         with_batch = StructType(self.schema.fields + [StructField("batch", LongType(), True)])

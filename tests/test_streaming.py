@@ -63,3 +63,38 @@ def test_summary_partials_merge_to_the_whole(spark):
     row = job.summary().first()
     assert (row["ddl_count"], row["last_ddl_operation"], row["last_ddl_object"], row["connection_count"]) == (
         2, "DROP TABLE", "s.a", 1)
+
+
+def _connections(spark, rows):
+    return spark.createDataFrame(rows, schemas.CONNECTION_ACTIVITY)
+
+
+def test_replaying_a_batch_without_rows_clears_its_output(spark):
+    tracker = jobs.SessionTracker(spark, tempfile.mkdtemp(prefix="auditlens-empty-"))
+    row = ("ann", dt.datetime(2024, 2, 1, 8), "C", "a.1", None)
+    tracker(_connections(spark, [row]), 0)
+    assert tracker.open_sessions().count() == 1
+    tracker(_connections(spark, []), 0)
+    assert tracker.open_sessions().count() == 0
+
+
+def test_alert_follows_a_session_to_its_earlier_owner(spark):
+    at = lambda minute: dt.datetime(2024, 2, 1, 8, minute)
+    students = spark.createDataFrame([("ann",), ("bob",)], "user_name string")
+    alerts = jobs.LimitAlerts(spark, tempfile.mkdtemp(prefix="auditlens-owner-"), students, limit=2)
+    alerts(_connections(spark, [("ann", at(5), "C", "a.1", None), ("ann", at(6), "C", "a.2", None)]), 0)
+    assert [r.user_name for r in alerts.current().collect()] == ["ann"]
+    alerts(_connections(spark, [("bob", at(1), "C", "a.1", None)]), 1)
+    assert alerts.current().count() == 0
+    alerts(_connections(spark, [("bob", at(2), "C", "a.2", None)]), 2)
+    assert [r.user_name for r in alerts.current().collect()] == ["bob"]
+
+
+def test_old_batches_are_folded_and_change_nothing(spark):
+    tracker = jobs.SessionTracker(spark, tempfile.mkdtemp(prefix="auditlens-fold-"))
+    for batch in range(20):
+        rows = [("ann", dt.datetime(2024, 2, 1, 8, batch), "C", f"a.{batch % 5}", None)]
+        tracker(_connections(spark, rows), batch)
+        tracker(_connections(spark, rows), batch)  # replayed
+    assert sorted((r.session_id, r.session_started_at.minute) for r in tracker.open_sessions().collect()) == [(f"a.{k}", k) for k in range(5)]
+    assert len(tracker.partials.read().inputFiles()) < 60 and tracker.partials._last_fold(None) > 7
