@@ -338,7 +338,7 @@ def reassign_objects(requests: DataFrame, catalog_objects: DataFrame) -> Ownersh
     """Move named objects of a kind to a new owner; a function name moves every overload.
 
     ``requests`` has ``object_kind`` (trimmed, case-insensitive), ``object_name`` qualified as
-    'schema.object' and ``new_owner``. Index and TOAST requests are skipped (they follow their
+    'schema.object' (a bare name is looked up in 'public') and ``new_owner``. Index and TOAST requests are skipped (they follow their
     table); foreign tables and unknown kinds are rejected.
     """
     kind = F.lower(F.trim(F.col("object_kind")))
@@ -348,28 +348,19 @@ def reassign_objects(requests: DataFrame, catalog_objects: DataFrame) -> Ownersh
                             .when(codes[F.col("_kind")].isNull(), "unsupported_kind"))
     usable = (judged.where(F.col("reason").isNull())
               .select(F.explode(codes[F.col("_kind")]).alias("kind_code"),
-                      qualified_schema(F.col("object_name")).alias("schema_name"),
-                      qualified_object(F.col("object_name")).alias("_object"), "new_owner"))
-    target = (usable.groupBy("kind_code", "schema_name", "_object").agg(F.min("new_owner").alias("new_owner")))
-    moved = (catalog_objects.join(target, (catalog_objects["kind_code"] == target["kind_code"])
-                                  & (catalog_objects["schema_name"] == target["schema_name"])
-                                  & (catalog_objects["object_name"] == target["_object"]))
-             .select(catalog_objects["schema_name"], catalog_objects["object_name"], catalog_objects["kind_code"],
-                     "signature", F.col("owner_name").alias("old_owner"), "new_owner").distinct())
+                      F.when(F.contains("object_name", F.lit(".")), F.col("object_name"))
+                      .otherwise(F.concat(F.lit("public."), "object_name")).alias("_qualified"), "new_owner"))
+    target = usable.groupBy("kind_code", "_qualified").agg(F.min("new_owner").alias("new_owner"))
+    # whole names are compared, as schemas and objects may hold dots themselves
+    moved = (catalog_objects.withColumn("_qualified", F.concat_ws(".", "schema_name", "object_name"))
+             .join(target, ["kind_code", "_qualified"])
+             .select("schema_name", "object_name", "kind_code", "signature", F.col("owner_name").alias("old_owner"),
+                     "new_owner").distinct())
     rejected = judged.where(F.col("reason").isNotNull()).select(
         F.col("_kind").alias("object_kind"), "object_name", "new_owner", "reason")
     return OwnershipChange(moved, rejected, apply_ownership(catalog_objects, moved))
 
 
-def qualified_schema(name: F.Column) -> F.Column:
-    """Schema part of 'schema.object'; a bare name is looked up in 'public'."""
-    return F.when(F.instr(name, ".") > 0, F.substring_index(name, ".", 1)).otherwise(F.lit("public"))
-
-
-def qualified_object(name: F.Column) -> F.Column:
-    return F.when(F.instr(name, ".") > 0, F.substr(name, F.instr(name, ".") + 1)).otherwise(name)
-
-
 # ---------------------------------------------------------------------------------------------
 # Removal
 # ---------------------------------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditlens.operators import catalog, membership
 from auditlens.sources.tables import Tables
@@ -31,13 +32,20 @@ def student_table_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.student_table_count(tables)
 
 
-def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tables and views of every schema with a standard table type."""
+def list_tables(spark: SparkSession, data_dir: str, schema_name: str | None = None) -> DataFrame:
+    """Tables and views of every schema, or of one, with a standard table type."""
     t = Tables(spark, data_dir)
-    return catalog.list_tables(t.catalog_objects, t.catalog_schemas)
+    schemas = t.catalog_schemas if schema_name is None else t.catalog_schemas.where(F.col("schema_name") == schema_name)
+    return catalog.list_tables(t.catalog_objects, schemas)
 
 
-def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns of every table, view and materialized view, with '(n)' on character types."""
+def describe_tables(spark: SparkSession, data_dir: str, schema_name: str | None = None,
+                    table_name: str | None = None) -> DataFrame:
+    """Columns of tables, views and materialized views, with '(n)' on character types: of all, of a schema's or of one."""
     t = Tables(spark, data_dir)
-    return catalog.describe_tables(t.catalog_columns, catalog.describable_tables(t.catalog_objects))
+    columns, objects = t.catalog_columns, t.catalog_objects
+    if schema_name is not None:
+        columns, objects = columns.where(F.col("schema_name") == schema_name), objects.where(F.col("schema_name") == schema_name)
+    if table_name is not None:
+        columns, objects = columns.where(F.col("table_name") == table_name), objects.where(F.col("object_name") == table_name)
+    return catalog.describe_tables(columns, catalog.describable_tables(objects))

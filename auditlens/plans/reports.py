@@ -63,9 +63,10 @@ def student_activity_summary(spark: SparkSession, data_dir: str, tz: str = dep.L
                                               tz, user_pattern)
 
 
-def student_activity_summary_anon(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_ZONE) -> DataFrame:
+def student_activity_summary_anon(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_ZONE,
+                                  user_pattern: str | None = None) -> DataFrame:
     """Masked student summary: no names, objects stripped of their schema."""
-    return summaries.mask_summary(student_activity_summary(spark, data_dir, tz))
+    return summaries.mask_summary(student_activity_summary(spark, data_dir, tz, user_pattern))
 
 
 def my_activity_summary(spark: SparkSession, data_dir: str, caller: str = dep.CALLER,
@@ -75,14 +76,16 @@ def my_activity_summary(spark: SparkSession, data_dir: str, caller: str = dep.CA
     return summaries.my_activity_summary(t.role_base, t.ddl_activity, t.connection_activity, caller, tz)
 
 
-def user_ddl_activity(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_ZONE) -> DataFrame:
+def user_ddl_activity(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_ZONE,
+                      user_pattern: str | None = None) -> DataFrame:
     """Every stored schema change per user, newest first, in local time."""
-    return timelines.user_ddl_activity(Tables(spark, data_dir).ddl_activity, tz)
+    return timelines.user_ddl_activity(Tables(spark, data_dir).ddl_activity, tz, user_pattern)
 
 
-def user_connection_activity(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_ZONE) -> DataFrame:
+def user_connection_activity(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_ZONE,
+                             user_pattern: str | None = None) -> DataFrame:
     """Every stored connection and disconnection per user, newest first, in local time."""
-    return timelines.user_connection_activity(Tables(spark, data_dir).connection_activity, tz)
+    return timelines.user_connection_activity(Tables(spark, data_dir).connection_activity, tz, user_pattern)
 
 
 def user_activity(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_ZONE) -> DataFrame:
@@ -98,16 +101,18 @@ def user_activity_for_pattern(spark: SparkSession, data_dir: str, pattern: str =
     return timelines.user_activity(t.ddl_activity, t.connection_activity, tz, pattern)
 
 
-def student_activity(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_ZONE) -> DataFrame:
+def student_activity(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_ZONE,
+                     user_pattern: str | None = None) -> DataFrame:
     """The combined timeline of current students."""
     t = Tables(spark, data_dir)
-    return timelines.student_activity(t.ddl_activity, t.connection_activity, t.role_base, t.role_grants, tz)
+    return timelines.student_activity(t.ddl_activity, t.connection_activity, t.role_base, t.role_grants, tz, user_pattern)
 
 
-def student_activity_anon(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_ZONE) -> DataFrame:
+def student_activity_anon(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_ZONE,
+                          user_pattern: str | None = None) -> DataFrame:
     """Masked student timeline."""
     t = Tables(spark, data_dir)
-    return timelines.student_activity_anon(t.ddl_activity, t.connection_activity, t.role_base, t.role_grants, tz)
+    return timelines.student_activity_anon(t.ddl_activity, t.connection_activity, t.role_base, t.role_grants, tz, user_pattern)
 
 
 def my_ddl_activity(spark: SparkSession, data_dir: str, caller: str = dep.CALLER, tz: str = dep.LOCAL_ZONE) -> DataFrame:
