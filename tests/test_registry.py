@@ -158,3 +158,30 @@ def test_offboard_default_and_options(spark):
     assert [tuple(r) for r in result.object_actions.select("object_name", "action", "new_owner").collect()] == [
         ("t", "reassign", "ins")]
     assert result.catalog_schemas.where(F.col("schema_name") == "s1").first()["owner_name"] == "ins"
+
+
+def test_removal_without_a_group_still_refuses_members_and_labels_schemas(spark):
+    base = spark.createDataFrame([("ann", "Ann A", False, "ann", None), ("bob", "Bob B", False, "bob", None)], schemas.ROLE_BASE)
+    grants = spark.createDataFrame([("ann", "grp_student"), ("bob", "grp_student")], schemas.ROLE_GRANTS)
+    server = spark.createDataFrame([(n, False, False, False, True) for n in ("ann", "bob", "ins")], schemas.SERVER_ROLES)
+    owned = spark.createDataFrame([("ann", "ann"), ("bob", "bob"), ("old", "bob")], schemas.CATALOG_SCHEMAS)
+    objects = spark.createDataFrame([("bob", "t", "r", "bob", None, None)], schemas.CATALOG_OBJECTS)
+    wanted = spark.createDataFrame([("ann", None, False, False, None, None), ("ann", "guest", False, False, None, None), ("ann", "student", False, False, " Drop-C ", None),
+                                    ("bob", None, False, True, "assign", ' INS '), ("bob", None, False, True, "drop", None)], schemas.OFFBOARD_REQUESTS)
+    first = ops.offboard(wanted.where("group_name IS NULL OR group_name <> 'student'"), base, grants, server, objects, owned, "ins")
+    assert sorted((r.role_name, r.status) for r in first.status.collect()) == [("ann", "remains_member")] * 2 + [("bob", "done")] * 2
+    assert [r.role_name for r in first.role_base.collect()] == ["ann"]
+    # to reassign goes before to drop
+    assert sorted(map(tuple, first.schema_actions.collect())) == [("bob", "bob", "reassign", "ins"), ("old", "bob", "reassign", "ins")]
+    second = ops.offboard(wanted.where("group_name = 'student'"), base, grants, server, objects, owned, "ins")
+    assert [tuple(r) for r in second.schema_actions.collect()] == [("ann", "ann", "drop", None)]
+    assert sorted(r.schema_name for r in second.catalog_schemas.collect()) == ["bob", "old"]
+
+
+def test_end_of_term_takes_objects_of_students_without_a_server_role(spark):
+    base = spark.createDataFrame([("ann", "Ann A", False, "ann", None)], schemas.ROLE_BASE)
+    grants = spark.createDataFrame([("ann", "grp_student")], schemas.ROLE_GRANTS)
+    server = spark.createDataFrame([("ins", False, False, False, True)], schemas.SERVER_ROLES)
+    objects = spark.createDataFrame([("ann", "t", "r", "ann", None, None)], schemas.CATALOG_OBJECTS)
+    result = ops.drop_all_students(base, grants, server, objects, spark.createDataFrame([("ann", "ann")], schemas.CATALOG_SCHEMAS), "ins")
+    assert [(r.old_owner, r.action, r.new_owner) for r in result.object_actions.collect()] == [("ann", "reassign", "ins")]
