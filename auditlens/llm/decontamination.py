@@ -76,11 +76,11 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     texts = documents.select("doc_id", *text_key(F.col("text")), words_of(F.col("text")).alias("words"))
     prints = F.array_distinct(F.concat(*(window_prints(F.col("words"), n, window, gram) for n in lengths)))
     found = (texts.select("doc_id", "t1", "t2", F.explode(prints).alias("print")).join(wanted.distinct(), "print")
-             .groupBy("t1", "t2").agg(F.collect_set("print").alias("found"), F.min("doc_id").alias("of")).alias("f"))
-    # the few texts with a common fingerprint, of all copies only the first
-    own = documents.select("doc_id", *text_key(F.col("text")), "text").alias("d")
-    suspects = (own.join(found, (F.col("d.t1") == F.col("f.t1")) & (F.col("d.t2") == F.col("f.t2")) & F.col("doc_id").eqNullSafe(F.col("of")))
-                .select("d.t1", "d.t2", "text", "found")
+             .groupBy("t1", "t2").agg(F.collect_set("print").alias("found"), F.min("doc_id").alias("doc_id")))
+    # the few texts with a common fingerprint; the key holds the first copy's id, so that other copies don't gather with it
+    first_copy = [F.xxhash64("t1", "t2", "doc_id").alias("k1"), F.xxhash64("doc_id", "t2", "t1").alias("k2")]
+    own = documents.select("doc_id", *text_key(F.col("text")), "text").select(*first_copy, "t1", "t2", "text")
+    suspects = (own.join(found.select(*first_copy, "found"), ["k1", "k2"])
                 .groupBy("t1", "t2").agg(F.first("text").alias("text"), F.first("found").alias("found"))
                 .select("t1", "t2", "found", words_of(F.col("text")).alias("words")))
     hits = suspects.select("t1", "t2", F.explode(F.concat(*(
@@ -89,8 +89,11 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
             .agg(F.collect_set(F.struct("start", "length")).alias("windows"), F.collect_set("items").alias("items"))
             .select("t1", "t2", covered_words(F.col("windows")).cast("long").alias("hit"),
                     F.array_sort(F.array_distinct(F.flatten("items"))).alias("item_ids")))
-    return (documents.select("doc_id", *text_key(F.col("text")), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
-            .join(hits, ["t1", "t2"], "left")
+    # a key that the hits are not grouped by yet: the join then has an exchange of its own, where Spark can split a text
+    # with very many copies
+    own_key = [F.xxhash64("t1", "t2").alias("k1"), F.xxhash64("t2", "t1").alias("k2")]
+    counted = documents.select("doc_id", *text_key(F.col("text")), F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    return (counted.select("doc_id", "n_words", *own_key).join(hits.select("hit", "item_ids", *own_key), ["k1", "k2"], "left")
             .select("doc_id", "n_words", F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
                     (F.coalesce("hit", F.lit(0)) > 0).alias("contaminated")))
