@@ -338,8 +338,8 @@ def reassign_objects(requests: DataFrame, catalog_objects: DataFrame) -> Ownersh
     """Move named objects of a kind to a new owner; a function name moves every overload.
 
     ``requests`` has ``object_kind`` (trimmed, case-insensitive), ``object_name`` qualified as
-    'schema.object' (a bare name is looked up in 'public') and ``new_owner``. Index and TOAST requests are skipped (they follow their
-    table); foreign tables and unknown kinds are rejected.
+    'schema.object' (a bare name is looked up in 'public') and ``new_owner``. Index and TOAST
+    requests are skipped (they follow their table); foreign tables and unknown kinds are rejected.
     """
     kind = F.lower(F.trim(F.col("object_kind")))
     codes = F.create_map(*[x for k, v in KIND_WORDS.items() for x in (F.lit(k), F.array(*[F.lit(c) for c in v]))])
@@ -386,8 +386,8 @@ def offboard(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame,
     """Judge and apply removal requests; every request row gets a status.
 
     The named group edge is revoked first. Status is the first of 'unknown_role', 'registry_only',
-    'remains_member', 'bad_disposition', 'conflicting_options', 'bad_new_owner', else 'done'. Done and registry-only roles lose their registry row; roles
-    dropped from the server lose their server role and every edge; objects and schemas of done roles
+    'remains_member', 'bad_disposition', 'conflicting_options', 'bad_new_owner', else 'done'. Done
+    and registry-only roles lose their registry row; roles dropped from the server lose their server role and every edge; objects and schemas of done roles
     are labelled keep, drop or reassign, with ``without_server_role`` those of registry-only roles
     too. Activity history is never touched.
     """
@@ -447,7 +447,8 @@ def offboard(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame,
     labelled = effective if without_server_role else done
     rank = F.when(assigns, 1).when(F.col("_disp").isin("drop", "drop_c"), 2).otherwise(3)
     decision = (labelled.groupBy("role_name").agg(F.min(F.struct(rank.alias("_rank"), "new_owner")).alias("_d"))
-                .select("role_name", F.element_at(F.array(*map(F.lit, ("reassign", "drop", "keep"))), F.col("_d._rank")).alias("_action"),
+                .select("role_name", F.when(F.col("_d._rank") == 1, "reassign").when(F.col("_d._rank") == 2, "drop")
+                        .otherwise("keep").alias("_action"),
                         F.col("_d.new_owner").alias("_new_owner")))
     action = F.col("_action")
     actions = (catalog_objects.join(decision, catalog_objects["owner_name"] == decision["role_name"])

@@ -31,11 +31,14 @@ def session_work(connection_activity: DataFrame, ddl_activity: DataFrame) -> Dat
 
     connected = (of_session(connection_activity).groupBy(F.col("session_id").alias("_session"), F.col("user_name").alias("_user"))
                  .agg(F.min(when_type("C")).alias("connected_at"), F.max(when_type("D")).alias("disconnected_at")))
-    work = of_session(ddl_activity).select("session_id", "user_name", F.col("statement_started_at_utc").alias("_at"), F.lit(1).alias("_work"))
-    rows = connected.join(work, F.col("_session").eqNullSafe(F.col("session_id")) & F.col("_user").eqNullSafe(F.col("user_name")), "full")
+    work = of_session(ddl_activity).select("session_id", "user_name", F.col("statement_started_at_utc").alias("_at"),
+                                           F.lit(1).alias("_work"))
+    same = F.col("_session").eqNullSafe(F.col("session_id")) & F.col("_user").eqNullSafe(F.col("user_name"))
+    rows = connected.join(work, same, "full")
     known = F.col("_work").isNull() | F.col("connected_at").isNotNull()
     outside = ~known | (F.col("_at") < F.col("connected_at")) | (F.col("_at") > F.col("disconnected_at"))
-    return (rows.groupBy(F.coalesce("session_id", "_session").alias("session_id"), F.coalesce("user_name", "_user").alias("user_name"))
+    return (rows.groupBy(F.coalesce("session_id", "_session").alias("session_id"),
+                         F.coalesce("user_name", "_user").alias("user_name"))
             .agg(F.min("connected_at").alias("connected_at"), F.max("disconnected_at").alias("disconnected_at"),
                  F.count("_work").alias("ddl_count"), F.min("_at").alias("first_ddl_at"), F.max("_at").alias("last_ddl_at"),
                  F.count_if(F.col("_work").isNotNull() & outside).alias("unmatched_ddl_count")))
@@ -52,15 +55,18 @@ def tables_at(ddl_activity: DataFrame, deadline) -> DataFrame:
     at = lambda *operations: F.when(F.col("_operation").isin(*operations), F.col("_at"))
     created = F.col("_operation").isin(*CREATES)
     # the latest creation, and of several at that time the smallest user
-    latest = F.min(F.when(created, F.struct((-F.unix_micros(F.col("_at").cast("timestamp"))).alias("_order"), "user_name", "_at")))
+    until_end = ntz_literal("9999-12-31 00:00:00") - F.col("_at")
+    latest = F.min(F.when(created, F.struct(until_end.alias("_order"), "user_name", "_at")))
     tables = (rows.where(F.contains("ddl_object", F.lit(".")) & (F.col("_operation") != "DROP SCHEMA"))
               .groupBy("schema_name", F.expr("substr(ddl_object, instr(ddl_object, '.') + 1)").alias("table_name"))
-              .agg(latest.alias("_made"), F.max(at("DROP TABLE")).alias("_dropped"), F.max(at(*CREATES, "ALTER TABLE")).alias("last_changed_at"))
+              .agg(latest.alias("_made"), F.max(at("DROP TABLE")).alias("_dropped"),
+                   F.max(at(*CREATES, "ALTER TABLE")).alias("last_changed_at"))
               .where("_made IS NOT NULL"))
     schemas = rows.where("_operation = 'DROP SCHEMA'").groupBy("schema_name").agg(F.max("_at").alias("_schema_dropped"))
     ended = F.greatest("_dropped", "_schema_dropped")
     return (tables.join(schemas, "schema_name", "left").where(ended.isNull() | (F.col("_made._at") > ended))
-            .select("schema_name", "table_name", F.col("_made.user_name").alias("created_by"), F.col("_made._at").alias("created_at"), "last_changed_at"))
+            .select("schema_name", "table_name", F.col("_made.user_name").alias("created_by"),
+                    F.col("_made._at").alias("created_at"), "last_changed_at"))
 
 
 def student_errors(lines: DataFrame, students: DataFrame, database: str) -> DataFrame:
@@ -81,9 +87,11 @@ def failing_logins(lines: DataFrame, users: DataFrame) -> DataFrame:
     """Users who failed to log in since their last success (or never succeeded): how often, since when, until when."""
     failed, success = F.col("sql_state_code") == FAILED_LOGIN, F.col("message").startswith("connection authorized")
     attempts = (lines.where(failed | success)
-                .select("user_name", "session_id", F.coalesce(failed, F.lit(False)).alias("_failed"), parse_log_time("log_time").alias("_at"))
+                .select("user_name", "session_id", F.coalesce(failed, F.lit(False)).alias("_failed"),
+                        parse_log_time("log_time").alias("_at"))
                 .where(F.col("_at").isNotNull()))
-    last = (attempts.where(~F.col("_failed")).groupBy(F.col("user_name").alias("_user")).agg(F.max("_at").alias("last_success_at")))
+    last = (attempts.where(~F.col("_failed")).groupBy(F.col("user_name").alias("_user"))
+            .agg(F.max("_at").alias("last_success_at")))
     later = (attempts.where("_failed").join(last, F.col("user_name") == F.col("_user"), "left")
              .where(F.col("last_success_at").isNull() | (F.col("_at") > F.col("last_success_at"))))
     return (later.groupBy("user_name")
@@ -102,8 +110,8 @@ def wrong_time_zones(logs: list[DataFrame], tz: str, summer: tuple[str, int], wi
     zone = F.regexp_extract("log_time", "([A-Z]+)$", 1)
     lines = reduce(DataFrame.unionByName, (log.select(*columns) for log in logs)).where(zone.isin(summer[0], winter[0]))
     at = parse_log_time("log_time")
-    offset = F.timestamp_diff("HOUR", at, to_local(at, tz))
-    expected = F.when(offset == summer[1], summer[0]).when(offset == winter[1], winter[0])
+    in_force = lambda name, hours: to_local(at, tz) == F.timestamp_add("HOUR", F.lit(hours), at)
+    expected = F.when(in_force(*summer), summer[0]).when(in_force(*winter), winter[0])
     return lines.withColumn("expected_zone", expected).where(F.col("expected_zone") != zone)
 
 

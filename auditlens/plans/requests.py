@@ -49,7 +49,8 @@ def remove_from_teams(spark: SparkSession, data_dir: str, requests: DataFrame, o
     """Remove ``student_name`` from ``team_name``; returns the objects the teams take over from them."""
     t = Tables(spark, data_dir)
     change = registry.team_remove(requests, t.role_base, t.role_grants, t.catalog_objects)
-    return _published(change.ownership, {"role_grants": change.role_grants, "catalog_objects": change.catalog_objects}, out_folder)
+    return _published(change.ownership, {"role_grants": change.role_grants, "catalog_objects": change.catalog_objects},
+                      out_folder)
 
 
 def empty_teams(spark: SparkSession, data_dir: str, teams: DataFrame, out_folder: str) -> DataFrame:
@@ -73,7 +74,8 @@ def reassign_objects(spark: SparkSession, data_dir: str, requests: DataFrame, ou
 
 def upgrade_activity_logs(spark: SparkSession, old_ddl: DataFrame, old_connections: DataFrame, out_folder: str) -> DataFrame:
     """Write both logs, kept in the old layout, in the current one; returns the new connection log."""
-    publish({"ddl_activity": ingest.upgrade_ddl_log(old_ddl), "connection_activity": ingest.upgrade_connection_log(old_connections)}, out_folder)
+    publish({"ddl_activity": ingest.upgrade_ddl_log(old_ddl),
+             "connection_activity": ingest.upgrade_connection_log(old_connections)}, out_folder)
     return spark.read.parquet(table_path(out_folder, "connection_activity"))
 
 
