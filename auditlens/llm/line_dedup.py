@@ -99,7 +99,8 @@ def repeated_line_places(documents: DataFrame, batches: int = BATCHES, least_cha
     # batches in the order of the identifiers, so that an earlier batch always holds the smaller one
     bounds = sorted(set(ids.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01))) if batches > 1 else []
     batch = sum((F.when(F.col("doc_id") > bound, 1).otherwise(0) for bound in bounds), F.lit(0))
-    lines = (ids.select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.posexplode(lines_of(F.col("text"))).alias("place", "line"))
+    lines = (ids.select("doc_id", text_hash(F.col("text")).alias("text_hash"),
+                        F.posexplode(lines_of(F.col("text"))).alias("place", "line"))
              .withColumn("line", line_key(F.col("line"))).where(F.length("line") >= least_chars)
              .select("doc_id", "text_hash", "place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
                      batch.alias("batch")))

@@ -158,8 +158,9 @@ def _sets(words: int):
             for part in blocks(texts, 300_000):
                 n = part.stop - part.start
                 of, shingles = shingle_sets(texts[part], words)
-                yield pa.RecordBatch.from_arrays([batch.column("node").slice(part.start, n), _lists(shingles, np.bincount(of, minlength=n))],
-                                                 names=["node", "shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node").slice(part.start, n), _lists(shingles, np.bincount(of, minlength=n))],
+                    names=["node", "shingles"])
     return sets
 
 
@@ -203,7 +204,8 @@ def components(links: DataFrame) -> DataFrame:
         above = (both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
         low = above.groupBy("a").agg(F.min("b").alias("low"))
         moved = above.join(low, "a")
-        edges = (moved.select("a", F.col("low").alias("b")).unionAll(moved.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        edges = (moved.select("a", F.col("low").alias("b"))
+                 .unionAll(moved.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
                  .distinct().checkpoint())
         after = state(edges)
         if after == before:
@@ -217,7 +219,8 @@ def _confirmed(sets: DataFrame, pairs: DataFrame, similarity: int) -> DataFrame:
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y")).cast("long")
-    return (pairs.join(a, "a").join(b, "b").select("a", "b", (F.size("x") + F.size("y")).cast("long").alias("sum"), both.alias("both"))
+    return (pairs.join(a, "a").join(b, "b")
+            .select("a", "b", (F.size("x") + F.size("y")).cast("long").alias("sum"), both.alias("both"))
             .where(F.col("both") * 100 >= (F.col("sum") - F.col("both")) * similarity).select("a", "b").distinct())
 
 
@@ -228,9 +231,11 @@ def _shared_shingles(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     shingle that they do not share.
     """
     rows = sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
-    several = rows.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle")
+    several = (rows.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+               .where("low < high").select("shingle"))
     bit = F.expr("shiftleft(1L, cast(pmod(shiftright(shingle, 8), 64) as int))")
-    words = [F.coalesce(F.bit_or(F.when(F.pmod("shingle", F.lit(_WORDS)) == i, bit)), F.lit(0)).alias(f"w{i}") for i in range(_WORDS)]
+    words = [F.coalesce(F.bit_or(F.when(F.pmod("shingle", F.lit(_WORDS)) == i, bit)), F.lit(0)).alias(f"w{i}")
+             for i in range(_WORDS)]
     return (rows.join(several, "shingle").groupBy("node").agg(F.count("*").alias("common"), *words)
             .select("node", "common", F.array(*(f"w{i}" for i in range(_WORDS))).alias("bits")))
 
@@ -244,7 +249,8 @@ def _most_overlap(common: Column, bits: Column, other_bits: Column) -> Column:
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members, with their ``component``, of the buckets that hold more than one group."""
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    apart = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("bucket"))
     return placed.join(apart, "bucket")
 
 
@@ -268,7 +274,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     # a node is the smallest document of a shingle set
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = linkable.groupBy("s1", "s2").agg(F.min("doc_id").alias("node"))
-    nodes = (linkable.join(sets, ["s1", "s2"]).where("doc_id = node").select("node", "n_shingles", F.explode("buckets").alias("bucket")))
+    nodes = (linkable.join(sets, ["s1", "s2"]).where("doc_id = node")
+             .select("node", "n_shingles", F.explode("buckets").alias("bucket")))
     smallest = nodes.groupBy("bucket").agg(F.min("node").alias("anchor"), F.max("node").alias("other")).where("anchor < other")
     nodes.join(smallest.select("bucket", "anchor"), "bucket").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
@@ -291,7 +298,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     left = members.join(common, "node").where(F.col("common") * 100 >= F.col("n_shingles") * similarity)
     right = left.select("bucket", F.col("node").alias("b"), F.col("n_shingles").alias("n"), F.col("component").alias("other"),
                         F.col("common").alias("c"), F.col("bits").alias("o"))
-    overlap = F.least(_most_overlap(F.col("common"), F.col("bits"), F.col("o")), _most_overlap(F.col("c"), F.col("o"), F.col("bits")))
+    overlap = F.least(_most_overlap(F.col("common"), F.col("bits"), F.col("o")),
+                      _most_overlap(F.col("c"), F.col("o"), F.col("bits")))
     enough = overlap * (100 + similarity) >= (F.col("n") + F.col("n_shingles")) * similarity
     own = left["bucket"] == right["bucket"]
     rest = (left.join(right, own & (F.col("component") < F.col("other")) & sized & enough)
@@ -304,4 +312,5 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     labels = sets.join(groups, "node", "left").select("s1", "s2", F.coalesce("component", "node").alias("component"))
     in_set = signed.select("doc_id", "n_shingles", "s1", "s2").join(labels, ["s1", "s2"], "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
-    return in_set.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    return in_set.select("doc_id", "n_shingles", component.alias("component_id"),
+                         component.eqNullSafe(F.col("doc_id")).alias("kept"))

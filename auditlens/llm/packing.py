@@ -36,8 +36,9 @@ def encoder(ranks: bytes):
     """A function from a text to its token ids (unsigned 32-bit), for a file of base64 tokens and their ranks."""
     import tiktoken
     pairs = (line.split() for line in ranks.splitlines())
-    encoding = tiktoken.Encoding("byte-level BPE", pat_str=SPLIT, mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
-                                 special_tokens=SPECIAL)
+    encoding = tiktoken.Encoding(
+        "byte-level BPE", pat_str=SPLIT,
+        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs}, special_tokens=SPECIAL)
     return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
@@ -56,8 +57,8 @@ def _tokenise(ranks: bytes, end_id: int):
                     sent[source] = before[-1] + len(found)
                 n = batch.num_rows
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("source"), pa.array([task] * n, pa.int32()), pa.array(before, pa.int64()),
-                     pa.array([len(x) for x in ids], pa.int64()), pa.array([_narrow(x) for x in ids], pa.binary())],
+                    [batch.column("doc_id"), batch.column("source"), pa.array([task] * n, pa.int32()),
+                     pa.array(before, pa.int64()), pa.array([len(x) for x in ids], pa.int64()), pa.array([_narrow(x) for x in ids], pa.binary())],
                     names=["doc_id", "source", "task", "before", "doc_tokens", "ids"])
     return tokenise
 
@@ -118,9 +119,10 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, shares: dict[s
     spark = documents.sparkSession
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    texts = documents.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = T.StructType([texts.schema["doc_id"], texts.schema["source"], T.StructField("task", T.IntegerType()), T.StructField("before", T.LongType()),
-                           T.StructField("doc_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
+    texts = documents.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
+                             F.coalesce("text", F.lit("")).alias("text"))
+    schema = T.StructType([texts.schema["doc_id"], texts.schema["source"], T.StructField("task", T.IntegerType()),
+                           T.StructField("before", T.LongType()), T.StructField("doc_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
     folder = scratch_path(spark, "packing")
     texts.mapInArrow(_tokenise(ranks, end_id), schema).write.parquet(f"{folder}/tokens")
     tokens = spark.read.schema(schema).parquet(f"{folder}/tokens")
@@ -139,10 +141,12 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, shares: dict[s
     queues = spark.read.schema(parts.schema).parquet(f"{folder}/queues")
 
     end = F.col("queue_start") + F.col("before") + F.col("doc_tokens")
-    placed = tokens.join(queues, ["source", "task"]).withColumn("end", end).withColumn("window", F.floor((F.col("end") - 1) / F.col("earned")))
+    placed = (tokens.join(queues, ["source", "task"]).withColumn("end", end)
+              .withColumn("window", F.floor((F.col("end") - 1) / F.col("earned"))))
     # a window holds about window_sequences * sequence_tokens tokens
     in_window = Window.partitionBy("window").orderBy("source", "end")
     placed = placed.withColumn("place", F.sum("doc_tokens").over(in_window) - F.col("doc_tokens"))
-    pieces = T.StructType([schema["doc_id"], schema["source"], T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), schema["ids"],
-                           schema["doc_tokens"], T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
+    pieces = T.StructType([schema["doc_id"], schema["source"], T.StructField("start", T.LongType()),
+                           T.StructField("length", T.LongType()), schema["ids"], schema["doc_tokens"],
+                           T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
     return placed.select("doc_id", "source", "doc_tokens", "ids", "window", "place").mapInArrow(_cut(sequence_tokens), pieces)

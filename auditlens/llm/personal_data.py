@@ -57,7 +57,8 @@ def anchors():
     """The automaton that finds where personal data may stand."""
     import ahocorasick
     automaton = ahocorasick.Automaton()
-    for word, kind in [("@", "email"), ("+", "phone"), ("://", "url"), *((str(d), "digit") for d in range(10)), *((cue, "account") for cue in CUES)]:
+    for word, kind in [("@", "email"), ("+", "phone"), ("://", "url"), *((str(d), "digit") for d in range(10)),
+                       *((cue, "account") for cue in CUES)]:
         automaton.add_word(word, (kind, len(word)))
     automaton.make_automaton()
     return automaton

@@ -30,7 +30,8 @@ def _spans(documents: DataFrame, sentences: int, least_words: int) -> DataFrame:
     """Every run of sentences: its document, first sentence (from 0) and hash."""
     plain = F.transform(sentences_of(F.col("text")), lambda s: F.btrim(lower_ascii(s), F.lit(" \t\n\r")))
     runs = runs_of(plain, sentences, lambda i, run: F.struct(i.alias("place"), F.array_join(run, " ").alias("words")))
-    rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.explode(runs).alias("run"))
+    rows = (documents.where(F.col("doc_id").isNotNull())
+            .select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.explode(runs).alias("run")))
     # words are counted by the spaces between them
     long_enough = F.length("run.words") - F.length(F.replace(F.col("run.words"), F.lit(" "), F.lit(""))) >= least_words - 1
     return rows.where(long_enough).select("doc_id", "text_hash", "run.place", F.xxhash64("run.words").alias("h1"),
