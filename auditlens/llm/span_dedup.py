@@ -1,79 +1,203 @@
-"""Passages that occur more than once, found by sliding spans of sentences.
+"""Passages that occur more than once, found by runs of words that start at sentences.
 
-Every run of ``SENTENCES`` neighbouring sentences is hashed and the hashes are joined over all documents. A run
-seen before, in a document with a smaller identifier or further up in the same one, is a repeat, and the
-sentences it covers go. Two sentences are the least that a passage of some fifty words still holds whole when
-its ends fall inside sentences; runs of fewer than ``LEAST_WORDS`` words are left out, as they recur by chance.
+A run of ``RUN_WORDS`` words is hashed at every start of a sentence, and the hashes are joined over all documents.
+Where no sentence starts for ``REACH`` words, the run with the smallest hash among them is taken too, so copies of a
+long sentence are cut alike wherever they begin. A run seen before, in a document with a smaller identifier or
+further up in the same one, is a repeat. It carries the words around it up to where the next run takes over, and
+grows by those that stand around the first one as well, so a passage is found to the ends at which it was cut.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlens.llm.words import lower_ascii, runs_of, text_hash, without
+from auditlens.llm.words import text_hash, without
 
-SENTENCES = 2
-LEAST_WORDS = 12
+RUN_WORDS = 12
+REACH = 26
+# Any passage of so many words holds a run that its copies hold too. Shorter repeats count if they start with a sentence.
+PASSAGE_WORDS = RUN_WORDS + REACH
 
-_KEY = ["h1", "h2"]
-# Sentences end after a full stop, question or exclamation mark and one white-space character, or at a line's end.
-_BOUNDARY = r"(?<=[.!?]\s)(?=\S)|(?<=\n)(?=.)"
+_PLACE = ["doc_id", "text_hash", "word"]
+_BATCH = 50_000  # runs sent on at once
+_SPACES = np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8)
+# A word with the white space after it; white space before the first word counts as one.
+_WORD_END = r"(?<=\s)(?=\S)"
 
 
-def sentences_of(text: Column) -> Column:
-    """The sentences of a text with the white space after them: joined, they are the text again."""
-    return F.split(F.coalesce(text, F.lit("")), _BOUNDARY, -1)
+def _mix(values: np.ndarray) -> np.ndarray:
+    """Spreads every bit of 64-bit numbers over all of them."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
 
 
-def _spans(documents: DataFrame, sentences: int, least_words: int) -> DataFrame:
-    """Every run of sentences: its document, first sentence (from 0) and hash."""
-    plain = F.transform(sentences_of(F.col("text")), lambda s: F.btrim(lower_ascii(s), F.lit(" \t\n\r")))
-    runs = runs_of(plain, sentences, lambda i, run: F.struct(i.alias("place"), F.array_join(run, " ").alias("words")))
-    rows = (documents.where(F.col("doc_id").isNotNull())
-            .select("doc_id", text_hash(F.col("text")).alias("text_hash"), F.explode(runs).alias("run")))
-    # words are counted by the spaces between them
-    long_enough = F.length("run.words") - F.length(F.replace(F.col("run.words"), F.lit(" "), F.lit(""))) >= least_words - 1
-    return rows.where(long_enough).select("doc_id", "text_hash", "run.place", F.xxhash64("run.words").alias("h1"),
-                                          F.xxhash64(F.lit(1), "run.words").alias("h2"))
+def _factors(n: int) -> np.ndarray:
+    return _mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
-def _repeats(documents: DataFrame, sentences: int, least_words: int) -> DataFrame:
-    """The runs that are not the first of their kind, each with the document and place of the first."""
-    spans = _spans(documents, sentences, least_words)
-    place = F.struct("doc_id", "text_hash", "place")
-    repeated = (spans.groupBy(*_KEY).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-                .select(*_KEY, "first"))
-    return spans.join(repeated, _KEY).where(place > F.col("first")).drop(*_KEY)
+_BYTES = _factors(256)
+_BYTES[_SPACES] = 0
+_IS_SPACE = np.isin(np.arange(256), _SPACES)
+_ENDS_SENTENCE = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
+_FACTORS = _factors(4096)
 
 
-def repeated_spans(documents: DataFrame, sentences: int = SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
-    """One row a stretch of repeated sentences, as long as it goes.
+def runs_of_text(text: str) -> list[tuple[int, int, int, bytes]]:
+    """The runs of a text: hash, first word, the sentence that holds it, and the words around the run.
 
-    ``doc_id``, ``first_sentence`` (from 0), ``n_sentences``, and where the stretch's opening run stood first:
-    ``source_doc_id`` and ``source_sentence``. Documents without repeats have no row, and those without an
-    identifier take no part. Rows that repeat one identifier and text are one document; copies under other
-    identifiers are repeats from end to end.
+    These are 16-bit numbers: how many words before the run follow, how many it has itself, and which of those start
+    sentences (a bit each); then the words before and after it, as 15 bits of their hash and one that tells starts of
+    sentences. A text ends with a 1.
+    """
+    data = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8)
+    space = _IS_SPACE[data]
+    starts = np.flatnonzero(~space & np.append(True, space)[:-1])
+    n = len(starts)
+    if not n:
+        return []
+    lead = int(starts[0] > 0)
+    data, space, starts = data[starts[0]:], space[starts[0]:], starts - starts[0]
+    sizes = np.diff(starts, append=len(data))
+    factors = _FACTORS if sizes.max() <= len(_FACTORS) else _factors(int(sizes.max()))
+    words = _mix(np.add.reduceat(_BYTES[data] * factors[np.arange(len(data)) - np.repeat(starts, sizes)], starts))
+    last = starts + np.add.reduceat(~space, starts, dtype=np.int64) - 1
+    ends = _ENDS_SENTENCE[data[last]] | (np.add.reduceat(data == 10, starts, dtype=np.int64) > 0)
+    first = np.append(True, ends[:-1])
+
+    length = min(n, RUN_WORDS)
+    hashes, bits = np.zeros(n - length + 1, np.uint64), np.zeros(n - length + 1, np.int64)
+    for i in range(length):
+        hashes += words[i:n - length + 1 + i] * _FACTORS[i]
+        bits |= first[i:n - length + 1 + i].astype(np.int64) << i
+    hashes = _mix(hashes + np.uint64(length))  # a text of fewer words is one run, equal only to such a text
+    chosen = first[:len(hashes)].copy()
+    if len(hashes) >= REACH:
+        before = np.append(0, np.cumsum(chosen))
+        bare = np.flatnonzero(before[REACH:] == before[:-REACH])
+        if len(bare):
+            chosen[bare + np.lib.stride_tricks.sliding_window_view(hashes, REACH)[bare].argmin(axis=1)] = True
+
+    at, opens = np.flatnonzero(chosen), np.flatnonzero(first)
+    back = np.maximum(opens[np.maximum(np.searchsorted(opens, at) - 1, 0)], at - REACH)
+    ahead = np.minimum(np.append(opens, n)[np.searchsorted(opens, at, "right")], at + REACH) + length + 1
+    marks = np.append(np.maximum(words >> np.uint64(49), np.uint64(1)) * np.uint64(2) + first.astype(np.uint64), np.uint64(1))
+    raw = marks.astype(np.uint16).tobytes()
+    heads = np.stack([at - back, np.full(len(at), length), bits[at]], axis=1).astype(np.uint16).tobytes()
+    return [(h, p + lead, s, heads[6 * k:6 * k + 6] + raw[2 * b:2 * p] + raw[2 * (p + length):2 * a])
+            for k, (h, p, s, b, a) in enumerate(zip(hashes[at].view(np.int64).tolist(), at.tolist(), (np.cumsum(first) - 1)[at].tolist(),
+                                                    back.tolist(), ahead.tolist()))]
+
+
+def grown(around: bytes, other: bytes) -> tuple[int, int, int, int, int, bool]:
+    """How far a run and its first copy agree.
+
+    Words before the run's first word, and from there to the end; then, counted from the sentence that holds the
+    run's first word, the first sentence that starts in the stretch, here and in the copy, and the one after the last
+    that ends in it; and whether the run starts a sentence.
     """
-    in_text = Window.partitionBy("doc_id", "text_hash")  # bounded by the sentences of one document
-    rows = _repeats(documents, sentences, least_words).dropDuplicates(["doc_id", "text_hash", "place"])
-    starts = F.coalesce(F.col("place") > F.lag("place").over(in_text.orderBy("place")) + sentences, F.lit(True))
-    rows = rows.withColumn("starts", starts)
-    rows = rows.withColumn("stretch", F.sum(F.col("starts").cast("long")).over(in_text.orderBy("place")))
+    a, b = memoryview(around).cast("H"), memoryview(other).cast("H")
+    here, there = 1 - (a[2] & 1), 1 - (b[2] & 1)
+    i, j = a[0] + 2, b[0] + 2
+    while i > 2 and j > 2 and a[i] >> 1 == b[j] >> 1:
+        here, there = here - (a[i] & 1), there - (b[j] & 1)
+        i, j = i - 1, j - 1
+    before = a[0] + 2 - i
+    i, j, over = a[0] + 3, b[0] + 3, (a[2] >> 1).bit_count()
+    while i < len(a) and j < len(b) and a[i] > 1 and a[i] >> 1 == b[j] >> 1:
+        over += a[i] & 1
+        i, j = i + 1, j + 1
+    return before, a[1] + i - a[0] - 3, here, there, over + (a[i] & 1 if i < len(a) else 0), bool(a[2] & 1)
+
+
+def _grown(around: pd.Series, other: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([grown(a, b) for a, b in zip(around, other)], columns=["before", "after", "here", "there", "over", "opens"])
+
+
+def _runs(documents: DataFrame) -> DataFrame:
+    """Every run with its document."""
+    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", text_hash(F.col("text")).alias("text_hash"),
+                                                                F.coalesce("text", F.lit("")).alias("text"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(batch: pa.RecordBatch, rows: list[int], runs: list[tuple]) -> pa.RecordBatch:
+            own = batch.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int32()))
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
+            found = [pa.array(values, kind) for values, kind in zip(zip(*runs), kinds)]
+            return pa.RecordBatch.from_arrays([*own.columns, *found], ["doc_id", "text_hash", "hash", "word", "sentence", "around"])
+
+        for batch in batches:
+            rows, runs = [], []
+            for row, text in enumerate(batch.column("text")):
+                new = runs_of_text(text.as_py())
+                rows += [row] * len(new)
+                runs += new
+                if len(runs) >= _BATCH:
+                    yield packed(batch, rows, runs)
+                    rows, runs = [], []
+            if runs:
+                yield packed(batch, rows, runs)
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(find, f"doc_id {kind}, text_hash long, hash long, word int, sentence int, around binary")
+
+
+def _stretches(documents: DataFrame) -> DataFrame:
+    """Stretches of repeated words, as long as they go: ``start`` and ``end`` count words, ``first`` and ``over``
+    sentences, ends exclusive; ``source`` is the document and sentence where the stretch's opening run stood first."""
+    runs = _runs(documents)
+    grow = F.pandas_udf(_grown, "before int, after int, here int, there int, over int, opens boolean")
+    place = F.struct(*_PLACE)
+    repeated = runs.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").select("hash", "origin")
+    found = runs.join(repeated, "hash").withColumn("place", place)
+    # no place is less than the origin; "=" would be taken for a join key, and the runs dealt out a second time by it
+    origins = (found.where("place <= origin").groupBy("origin")
+               .agg(F.first("sentence").alias("origin_sentence"), F.first("around").alias("other")))
+    rows = (found.where("place > origin").select(*_PLACE, "sentence", "around", "origin").join(origins, "origin")
+            .withColumn("grown", grow("around", "other"))
+            .select("doc_id", "text_hash", "grown.opens", (F.col("word") - F.col("grown.before")).alias("start"),
+                    (F.col("word") + F.col("grown.after")).alias("end"), (F.col("sentence") + F.col("grown.here")).alias("first"),
+                    (F.col("sentence") + F.col("grown.over")).alias("over"),
+                    F.struct(F.col("origin.doc_id"), (F.col("origin_sentence") + F.col("grown.there")).alias("sentence")).alias("source")))
+    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end")  # bounded by the words of one document
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("starts", F.coalesce(F.col("start") > reached, F.lit(True)).cast("long"))
+    rows = rows.withColumn("stretch", F.sum("starts").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
     return (rows.groupBy("doc_id", "text_hash", "stretch")
-            .agg(F.min("place").alias("first_sentence"), F.max("place").alias("last"), F.min_by("first", "place").alias("first"))
-            .select("doc_id", "first_sentence", (F.col("last") - F.col("first_sentence") + sentences).alias("n_sentences"),
-                    F.col("first.doc_id").alias("source_doc_id"), F.col("first.place").alias("source_sentence")))
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"), F.max("over").alias("over"),
+                 F.min(F.struct("start", "source")).alias("opening"), F.max("opens").alias("opens"))
+            .where(F.col("opens") | (F.col("end") - F.col("start") >= PASSAGE_WORDS))
+            .select("doc_id", "text_hash", "start", "end", "first", "over", "opening.source"))
+
+
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """One row a stretch of repeated words, as long as it goes.
+
+    ``doc_id``, ``first_sentence`` (from 0) and ``n_sentences`` of the whole sentences in it (none where it lies within
+    one), where the stretch's opening stood first: ``source_doc_id`` and ``source_sentence``, and ``first_word`` and
+    ``n_words``. Words are what white space separates; white space that opens a text counts as word 0. Documents
+    without repeats have no row, and those without an identifier take no part. Rows that repeat one identifier and
+    text are one document; copies under other identifiers are repeats from end to end.
+    """
+    return _stretches(documents).select(
+        "doc_id", F.col("first").alias("first_sentence"), F.greatest(F.col("over") - F.col("first"), F.lit(0)).alias("n_sentences"),
+        F.col("source.doc_id").alias("source_doc_id"), F.col("source.sentence").alias("source_sentence"),
+        F.col("start").alias("first_word"), (F.col("end") - F.col("start")).alias("n_words"))
 
 
-def drop_repeated_spans(documents: DataFrame, sentences: int = SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The documents without the sentences that a repeated run covers; all other columns stay as they are."""
-    covered = F.explode(F.sequence(F.col("place"), F.col("place") + sentences - 1)).alias("place")
-    places = (_repeats(documents, sentences, least_words).select("doc_id", "text_hash", covered)
-              .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("places")).alias("found"))
+def drop_repeated_spans(documents: DataFrame) -> DataFrame:
+    """The documents without the words that a repeated stretch covers; all other columns stay as they are."""
+    places = (_stretches(documents).groupBy("doc_id", "text_hash")
+              .agg(F.sort_array(F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))).alias("places")).alias("found"))
     text = F.coalesce(F.col("own.text"), F.lit(""))
     kept = F.when(F.col("found.places").isNull(), text).otherwise(
-        F.array_join(without(sentences_of(text), F.col("found.places")), ""))
+        F.array_join(without(F.split(text, _WORD_END, -1), F.col("found.places")), ""))
     joined = documents.alias("own").join(places, (F.col("own.doc_id") == F.col("found.doc_id"))
                                          & (text_hash(F.col("own.text")) == F.col("found.text_hash")), "left")
     return joined.select(*[kept.alias(c) if c == "text" else F.col(f"own.`{c}`") for c in documents.columns])

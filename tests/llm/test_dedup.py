@@ -100,6 +100,20 @@ def test_repeated_spans_are_found_wherever_the_passage_stands(spark):
     assert cleaned[1] == documents[0][1] and cleaned[5] == documents[4][1]
 
 
+def test_repeated_passages_are_found_in_any_sentences(spark):
+    plain = words(1, 51)
+    short = " ".join(w + "!!" for w in words(2, 51))
+    inside = lambda k, passage: " ".join([*words(k, 40), *passage, *words(k + 1, 40)])
+    documents = [(1, inside(10, plain)), (2, inside(20, plain)), (3, f"Before. {short} After."), (4, f" Then. {short} Later."),
+                 (5, " ".join(words(3, 60))), (6, " ".join(words(3, 60))), (7, "Short text"), (8, "short  text\n"), (9, "Short text too")]
+    found = {r.doc_id: r for r in span_dedup.repeated_spans(corpus(spark, documents)).collect()}
+    assert {i: (r.source_doc_id, r.first_word, r.n_words) for i, r in found.items()} == {
+        2: (1, 40, 51), 4: (3, 2, 51), 6: (5, 0, 60), 8: (7, 0, 2)}
+    assert found[4].n_sentences == 51 and found[2].n_sentences == 0
+    cleaned = {r.doc_id: r.text for r in span_dedup.drop_repeated_spans(corpus(spark, documents)).collect()}
+    assert cleaned == dict(documents) | {2: inside(20, []), 4: " Then. Later.", 6: "", 8: ""}
+
+
 def expected_components(documents, size, percent):
     sets = {}
     for i, t in documents:
