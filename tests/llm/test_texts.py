@@ -113,6 +113,23 @@ def test_licenses_are_found_in_any_spelling(spark):
     assert sorted((r.doc_id, r.line) for r in found.collect() if r.line is not None) == [(1, 0), (2, 0)]
 
 
+def test_full_licenses_and_file_headers_are_found(spark):
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"]
+    documents = [(k, (licenses._FOLDER / f"{name}.txt").read_text()) for k, name in enumerate(names)]
+    header = """# Copyright 2020 Somebody
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+
+import os"""
+    documents += [(10, header), (11, "Copyright (c) 2020, Somebody\nAll rights reserved.\n\n" + licenses.TEXTS["BSD-3-Clause"][0])]
+    rows = {(r.doc_id, r.license_id, r.line) for r in licenses.license_matches(corpus(spark, documents)).collect()}
+    assert {(k, name, None) for k, name in enumerate(names)} | {(10, "Apache-2.0", 2), (11, "BSD-3-Clause", None)} <= rows
+
+
 BASE = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([ -]?[0-9])+", r"\+[0-9][ ().0-9-]+[0-9]")
 
 
