@@ -32,7 +32,14 @@ _SPACED = re.compile(r"[0-9 -]*")
 # An address that names a user before its host.
 _URL = re.compile(r"://[^\s/@:\"'<>]+(:[^\s/@\"'<>]*)?@[A-Za-z0-9.-]+(:[0-9]+)?[^\s\"'<>]*")
 _SCHEME = frozenset("abcdefghijklmnopqrstuvwxyz0123456789+.-")
-_VALUE = re.compile(r"[\"']?[ ]?(?:no\.?|number|nr\.?)?[ ]{0,2}[:=#][ ]{0,2}[\"']?([A-Za-z0-9][A-Za-z0-9-]{6,}[A-Za-z0-9])(?![A-Za-z0-9-])")
+# What may stand between a cue and its value.
+_NAMED = r"[\"']?[ ]?(?:no\.?|number|nr\.?)?[ ]{0,2}"
+_VALUE = re.compile(_NAMED + r"[:=#]?[ ]{0,2}[\"']?([A-Za-z0-9][A-Za-z0-9-]{6,}[A-Za-z0-9])(?![A-Za-z0-9-])", re.IGNORECASE | re.ASCII)
+_PASSPORT = re.compile(_NAMED + r"[:=#]?[ ]{0,2}[\"']?([A-Za-z]{0,2}[0-9]{6,9}[A-Za-z]?)(?![A-Za-z0-9-])", re.IGNORECASE | re.ASCII)
+_SSN = re.compile(_NAMED + r"[:=#]?[ ]{0,2}[\"']?([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![A-Za-z0-9-])", re.IGNORECASE | re.ASCII)
+_IBAN = re.compile(_NAMED + r"[:=#]?[ ]{0,2}[\"']?([A-Za-z]{2}[0-9]{2}(?:[ ]?[A-Za-z0-9]){11,30})", re.IGNORECASE | re.ASCII)
+_SECRET = re.compile(_NAMED + r"[:=#][ ]{0,2}(?:\"([^\"\n]+)\"|'([^'\n]+)'|([^\s\"']+))", re.IGNORECASE)
+_SECRETS = frozenset(("token", "password", "api_key", "secret"))
 
 
 def passes_luhn(digits: str) -> bool:
@@ -53,6 +60,29 @@ def _valid_card(found: str) -> bool:
     return 14 <= len(digits) <= 19 and passes_luhn(digits)
 
 
+def _iban_end(text: str, start: int, end: int) -> int:
+    """Where the account number that begins at ``start`` ends, by its check digits; 0 if there is none."""
+    for stop in range(end, start + 14, -1):
+        if text[stop - 1] != " " and not text[stop:stop + 1].isalnum():
+            plain = text[start:stop].replace(" ", "")
+            if 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+                return stop
+    return 0
+
+
+def _identifier(text: str, cue: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the identifier that ``cue`` announces, which ends at ``at``."""
+    if cue in _SECRETS:
+        m = _SECRET.match(text, at)
+        return m and m.span(m.lastindex)
+    if (m := _IBAN.match(text, at)) and (end := _iban_end(text, m.start(1), m.end(1))):
+        return m.start(1), end
+    for pattern in {"ssn": (_SSN,), "passport": (_PASSPORT,)}.get(cue, ()) + (_VALUE,):
+        if (m := pattern.match(text, at)) and sum(map(str.isdigit, m[1])) >= 4:
+            return m.span(1)
+    return None
+
+
 def anchors():
     """The automaton that finds where personal data may stand."""
     import ahocorasick
@@ -104,9 +134,9 @@ def find_spans(text: str, automaton) -> list[tuple[int, int, int]]:
                 done["url"] = m.end()
             else:
                 done["url"] = at + 3
-        elif at >= done["account"] and (m := _VALUE.match(text, last + 1)) and sum(map(str.isdigit, m[1])) >= 4:
-            spans.append((m.start(1), 5, m.end(1)))
-            done["account"] = m.end(1)
+        elif at >= done["account"] and (found := _identifier(text, lowered[at:last + 1], last + 1)):
+            spans.append((found[0], 5, found[1]))
+            done["account"] = found[1]
     return sorted(spans)
 
 

@@ -158,6 +158,16 @@ def test_personal_data_in_documents(spark):
     assert all(not rows[i] for i in (1, 2, 3, 4, 5, 6))
 
 
+def test_identifiers_in_their_usual_forms():
+    # made-up numbers and credentials
+    cases = {"IBAN: DE89 3704 0044 0532 0130 00 is ours": "DE89 3704 0044 0532 0130 00", "IBAN DE89370400440532013000.": "DE89370400440532013000",
+             "account number 12345678": "12345678", "SSN 123-45-6789": "123-45-6789", "Passport No. C1234567": "C1234567",
+             "password: hunter!x and": "hunter!x", 'secret="open, sesame"': "open, sesame", "the account holders-of-old": None, "token ring": None}
+    for text, value in cases.items():
+        found = [text[start:end] for start, kind, end in personal_data.find_spans(text, personal_data.anchors()) if kind == 5]
+        assert found == ([value] if value else [])
+
+
 def labelled(spark, texts, column):
     return spark.createDataFrame([(i, int(y)) for i, _, y in texts] + [(0, None), (None, 1), (-5, 1)], f"doc_id long, {column} int")
 
