@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import decontamination, exact_dedup, licenses, line_dedup, near_dedup, packing, span_dedup
+from auditlens.llm import (collocations, decontamination, exact_dedup, hard_negatives, licenses, line_dedup, mixing, near_dedup,
+                           packing, span_dedup)
 from auditlens.llm import personal_data as personal
 from auditlens.llm import quality as good
 from auditlens.llm import toxicity as toxic
@@ -91,3 +92,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("found", lambda s: s["kind"].isin(*personal.BASE_KINDS))
     return found.select("doc_id", *(count(kind) for kind in personal.BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh vector carries the next label, as a known label noise."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, 2, 3, ... by name."""
+    documents = _table(spark, data_dir, "documents")
+    return mixing.mixture(documents, mixing.cyclic_weights(documents))
