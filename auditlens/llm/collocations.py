@@ -27,66 +27,75 @@ LEAST_COUNT = 10
 COVERED_PERCENT = 50
 PHRASES_PER_LANGUAGE = 2000
 
-BLOCK_BYTES = 12 << 20   # text that a task counts at a time
+BLOCK_BYTES = 4 << 20    # text that a task counts at a time
+BATCH_ROWS = 20_000      # rows that a task hands over at a time
+RANK_GROUPS = 64
 SCORE_UNIT = 1_000_000
 
-# A byte that never occurs in UTF-8 marks where a piece ends.
-_END = b"\xff"
-_ENDS_PIECE = b".,;:!?\n\x0b\x0c\r"
-_FOLD = bytes(0xFF if byte in _ENDS_PIECE else byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
+# Line ends stand for all characters that end a piece; a word never holds one.
+_END = b"\n"
+_FOLD = bytes(10 if byte in b".,;:!?\n\x0b\x0c\r" else 32 if byte == 9 else byte + 32 if 65 <= byte <= 90 else byte for byte in range(256))
+
+
+def _words(text: bytes) -> pa.Array:
+    """The words of a folded text in order, with a line end wherever a piece ends."""
+    words = pc.split_pattern(pa.array([text.replace(_END, b" \n ")], pa.large_binary()), b" ").values
+    return words.filter(pc.greater(pc.binary_length(words), 0))
 
 
 def _slices(text: bytes) -> Iterator[bytes]:
     """The text cut at blanks into slices of about a block, so that a very long text is never held as words at once."""
     at = 0
-    while len(text) - at > BLOCK_BYTES:
-        cut = text.find(b" ", at + BLOCK_BYTES)
-        if cut < 0:
-            break
+    while len(text) - at > BLOCK_BYTES and (cut := text.find(b" ", at + BLOCK_BYTES)) >= 0:
         yield text[at:cut]
         at = cut
     yield text[at:]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], context: int) -> Iterator[tuple[str, list[bytes], int]]:
+def _blocks(batches: Iterator[pa.RecordBatch], context: int) -> Iterator[tuple[str, pa.Array, int]]:
     """Words of about a block of text in one language, and how many of them an earlier block has counted."""
     held: dict[str, list[bytes]] = {}
     size = 0
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
             text = text.as_py().translate(_FOLD)
-            if len(text) <= BLOCK_BYTES:
-                held.setdefault(lang, []).append(text)
-                size += len(text)
-            else:
-                before: list[bytes] = []
+            if len(text) > BLOCK_BYTES:
+                before = _words(b"")
                 for part in _slices(text):
-                    words = part.replace(_END, b" \xff ").split()
-                    yield lang, before + words, len(before)
-                    before = (before + words)[-context:] if context else []
+                    words = pa.concat_arrays([before, _words(part)])
+                    yield lang, words, len(before)
+                    before = words.slice(max(0, len(words) - context))
+                continue
+            held.setdefault(lang, []).append(text)
+            size += len(text)
             if size > BLOCK_BYTES:
                 for name, texts in held.items():
-                    yield name, _END.join(texts).replace(_END, b" \xff ").split(), 0
+                    yield name, _words(_END.join(texts)), 0
                 held, size = {}, 0
     for name, texts in held.items():
-        yield name, _END.join(texts).replace(_END, b" \xff ").split(), 0
+        yield name, _words(_END.join(texts)), 0
+
+
+def _in_batches(**columns: pa.Array) -> Iterator[pa.RecordBatch]:
+    whole = pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
+    for at in range(0, whole.num_rows, BATCH_ROWS):
+        yield whole.slice(at, BATCH_ROWS)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, words, _ in _blocks(batches, 0):
-        counts = pa.array(words, pa.binary()).value_counts()
+        counts = words.value_counts()
         counts = counts.filter(pc.not_equal(counts.field("values"), _END))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(counts), pa.string()), counts.field("values").cast(pa.string()), counts.field("counts")],
-            names=["lang", "word", "count"])
+        yield from _in_batches(lang=pa.array([lang] * len(counts), pa.string()),
+                               word=counts.field("values").cast(pa.binary()).cast(pa.string()), count=counts.field("counts"))
 
 
 def _form_stripes(max_words: int, parts_of: dict[str, dict[bytes, int]]):
     def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, counted in _blocks(batches, max_words - 1):
-            coded = pa.array(words, pa.binary()).dictionary_encode()
+            coded = words.dictionary_encode()
             del words
-            names, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+            names, codes = coded.dictionary.cast(pa.binary()), coded.indices.to_numpy().astype(np.int64)
             end = pc.index(names, pa.scalar(_END, pa.binary())).as_py()
             parts = np.ones(len(names), np.int64)
             common = parts_of.get(lang, {})
@@ -97,7 +106,7 @@ def _form_stripes(max_words: int, parts_of: dict[str, dict[bytes, int]]):
             # the part of its stripe that a phrase is in depends on its second word alone, the same in every task
             spread = np.array([zlib.crc32(w) for w in names.to_pylist()], np.int64)
 
-            # phrases of n words as (phrase of n - 1 words, last word), each group numbered in sorted order
+            # phrases of n words as (phrase of n - 1 words, last word), each phrase with a number of its own
             first, second, counts, tails = [], [], [], []
             start = np.flatnonzero(codes != end)
             group = codes[start]
@@ -106,11 +115,11 @@ def _form_stripes(max_words: int, parts_of: dict[str, dict[bytes, int]]):
                 start, group = start[going], group[going]
                 going = codes[start + n - 1] != end
                 start, group = start[going], group[going]
-                pair = group * len(names) + codes[start + n - 1]
-                unique, at, group = np.unique(pair, return_index=True, return_inverse=True)
+                group = pa.array(group * len(names) + codes[start + n - 1]).dictionary_encode().indices.to_numpy().astype(np.int64)
                 # phrases that end among the words of an earlier block are counted there
-                count = np.bincount(group[start + n - 1 >= counted], minlength=len(unique))
-                begin = start[at]
+                count = np.bincount(group[start + n - 1 >= counted], minlength=group.max(initial=-1) + 1)
+                begin = np.empty(len(count), np.int64)
+                begin[group] = start  # any place where the phrase stands
                 tail = pc.binary_join_element_wise(*(names.take(pa.array(codes[begin + k])) for k in range(1, n)), b" ")
                 keep = count > 0
                 first.append(codes[begin][keep])
@@ -120,15 +129,15 @@ def _form_stripes(max_words: int, parts_of: dict[str, dict[bytes, int]]):
             first, second, counts = map(np.concatenate, (first, second, counts))
             tails = pa.concat_arrays(tails)
             part = spread[second] % parts[first]
-            order = np.lexsort((second, part, first))
+            order = np.argsort((first * (parts.max(initial=1)) + part) * len(names) + second)
             first, part = first[order], part[order]
             cuts = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (part[1:] != part[:-1])])) if len(first) else np.zeros(0, np.int64)
-            entries = pa.StructArray.from_arrays(
-                [tails.take(pa.array(order)).cast(pa.string()), pa.array(counts[order], pa.int64())], names=["next", "count"])
-            stripes = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(first)), pa.int32()), entries)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(cuts), pa.string()), names.take(pa.array(first[cuts])).cast(pa.string()),
-                 pa.array(part[cuts], pa.int32()), stripes], names=["lang", "word", "part", "stripe"])
+            bounds = pa.array(np.append(cuts, len(first)), pa.int32())
+            following = pc.binary_join(pa.ListArray.from_arrays(bounds, tails.take(pa.array(order))), _END)
+            yield from _in_batches(
+                lang=pa.array([lang] * len(cuts), pa.string()), word=names.take(pa.array(first[cuts])).cast(pa.string()),
+                part=pa.array(part[cuts], pa.int32()), following=following.cast(pa.string()),
+                counts=pa.ListArray.from_arrays(bounds, pa.array(counts[order], pa.int32())))
     return form
 
 
@@ -152,9 +161,10 @@ def phrase_counts(documents: DataFrame, max_words: int = MAX_WORDS, least_count:
     for row in words.where(F.col("count") > share).collect():
         common.setdefault(row.lang, {})[row.word.encode()] = int(row["count"] // share) + 1
     stripes = texts.mapInArrow(_form_stripes(max_words, common),
-                               "lang string, word string, part int, stripe array<struct<next:string,count:long>>")
+                               "lang string, word string, part int, following string, counts array<int>")
     # entries stay where their stripe is: merging them needs no further exchange
-    merged = (stripes.repartition("lang", "word", "part").select("lang", "word", "part", F.inline("stripe"))
+    entries = F.inline(F.arrays_zip(F.split("following", "\n").alias("next"), F.col("counts").alias("count")))
+    merged = (stripes.repartition("lang", "word", "part").select("lang", "word", "part", entries)
               .groupBy("lang", "word", "part", "next").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count))
     phrase = F.concat_ws(" ", "word", "next")
     merged.select("lang", phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("words"), "count").write.parquet(f"{folder}/phrases")
@@ -195,9 +205,12 @@ def collocations(documents: DataFrame, max_words: int = MAX_WORDS, least_count:
     inner = F.expr("flatten(transform(sequence(2, words - 1), n -> transform(sequence(1, words - n + 1), i -> array_join(slice(w, i, n), ' '))))")
     covering = (candidates.where("words > 2").select("lang", F.explode(inner).alias("phrase"), "count")
                 .groupBy("lang", "phrase").agg(F.max("count").alias("longer")))
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    # the best of many groups first, so that no task ranks a language whole
+    best = lambda *keys: Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored.join(covering, ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * covered_percent))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(totals, "lang")
+            .withColumn("group", F.pmod(F.hash("phrase"), F.lit(RANK_GROUPS)))
+            .withColumn("rank", F.row_number().over(best("lang", "group"))).where(F.col("rank") <= top)
+            .withColumn("rank", F.row_number().over(best("lang"))).where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
