@@ -1,11 +1,12 @@
 """Streaming jobs: connection import from day files, DDL capture, open sessions, live summaries
 and connection-limit alerts.
 
-Each job is a ``foreachBatch`` handler over a streaming source plus a reader that merges
-what the batches wrote (see :mod:`auditlens.streaming.sinks`). Start one with
-:func:`run_stream`, which uses an ``availableNow`` trigger by default: it processes
-everything that has arrived, in as many micro-batches as the source's rate limit asks for,
-then stops; run it again (same checkpoint) to pick up later arrivals.
+Each job states what it keeps per key (:meth:`KeyedJob.keep`, a streaming aggregation), and Spark's state store holds
+it. A micro-batch updates the keys it brings rows for and writes their new rows to a change log, so its cost
+follows what it brings, not what the stream has seen; rows may arrive in any order. After a stop, the checkpoint
+restores the state before the unfinished batch and the batch is run again. Start a job with :func:`run_stream`, which
+uses an ``availableNow`` trigger by default: it processes everything that has arrived, in as many micro-batches as
+the source's rate limit asks for, then stops; run it again (same checkpoint) to pick up later arrivals.
 """
 
 from __future__ import annotations
@@ -16,21 +17,39 @@ from pyspark.sql import types as T
 
 from auditlens import schemas
 from auditlens.config import CONNECTION_LIMIT, DEFAULT_DATABASE, PLACEHOLDER_SESSION
+from auditlens.functions.text import pid_from_session, session_id_from
 from auditlens.operators import ingest, membership, sessions
-from auditlens.streaming.sinks import BatchFolder
+from auditlens.operators.audits import validate_ddl_rows
+from auditlens.streaming.sinks import BatchFolder, ChangeLog
 
 KEYS = ["session_id", "activity_type"]
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
-               processing_time: str | None = None):
-    """Start ``handler`` as the ``foreachBatch`` sink of ``stream`` and, for ``availableNow``, wait for it."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    query = writer.start()
+class KeyedJob:
+    """A stream kept as one row a key in the state store; ``log`` receives the rows that change."""
+
+    log: ChangeLog
+
+    def keep(self, stream: DataFrame) -> DataFrame:
+        """The streaming aggregation with one row a key."""
+        raise NotImplementedError
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        self.log.write(changed, batch_id)
+
+    def start(self, stream: DataFrame, checkpoint: str, trigger: dict) -> list:
+        return [self.keep(stream).writeStream.outputMode("update").foreachBatch(self)
+                .option("checkpointLocation", checkpoint).trigger(**trigger).start()]
+
+
+def run_stream(stream: DataFrame, job: KeyedJob, checkpoint: str, available_now: bool = True,
+               processing_time: str | None = None) -> list:
+    """Start ``job`` on ``stream`` and, for ``availableNow``, wait for it; returns its streaming queries."""
+    queries = job.start(stream, checkpoint, {"availableNow": True} if available_now else {"processingTime": processing_time})
     if available_now:
-        query.awaitTermination()
-    return query
+        for query in queries:
+            query.awaitTermination()
+    return queries
 
 
 # ---------------------------------------------------------------------------------------------
@@ -41,37 +60,51 @@ REFUSED_FILE = T.StructType([T.StructField("log_file", T.StringType()), T.Struct
                              T.StructField("status", T.StringType())])
 
 
-class ConnectionImport:
-    """Appends connection events of newly arrived day files to the connection log.
+class ConnectionImport(KeyedJob):
+    """Imports the connection events of newly arrived day files.
 
-    Each file is judged whole (a file never spans micro-batches); refused files are recorded
-    with their reason. A row is appended when its (session_id, activity_type) is neither in
-    the stored log nor appended by an earlier batch; there is no time mark, so late files
-    are imported too.
+    A first query judges each file whole (a file never spans micro-batches), records refused files with their reason,
+    and passes on the events of the others. A second one keeps the earliest event per (session_id, activity_type).
+    There is no time mark, so late files are imported too.
     """
 
     def __init__(self, spark: SparkSession, folder: str, role_base: DataFrame, stored: DataFrame,
                  database: str = DEFAULT_DATABASE):
         self.spark = spark
         self.role_base = role_base
-        self.stored_keys = stored.select(*KEYS)
+        self.stored = stored
         self.database = database
-        self.added = BatchFolder(spark, f"{folder}/added", schemas.CONNECTION_ACTIVITY)
         self.refused = BatchFolder(spark, f"{folder}/refused_files", REFUSED_FILE)
+        self.events = BatchFolder(spark, f"{folder}/events", schemas.CONNECTION_ACTIVITY)
+        self.log = ChangeLog(spark, f"{folder}/added", schemas.CONNECTION_ACTIVITY, KEYS)
 
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+    def judge(self, lines: DataFrame, batch_id: int) -> None:
         lines = lines.persist()
         status = ingest.file_status(lines).persist()
         self.refused.write(status.where(F.col("status").isNotNull()), batch_id)
         loaded = lines.join(status.where(F.col("status").isNull()).select("log_file"), "log_file", "left_semi")
-        events = ingest.connection_events(loaded, self.role_base, self.database)
-        known = self.stored_keys.unionByName(self.added.read(before_batch=batch_id).select(*KEYS))
-        self.added.write(ingest.one_row_per_key(ingest.not_stored(events, known, KEYS)), batch_id)
+        self.events.write(ingest.connection_events(loaded, self.role_base, self.database), batch_id)
         status.unpersist()
         lines.unpersist()
 
+    def keep(self, stream: DataFrame) -> DataFrame:
+        return ingest.one_row_per_key(stream)
+
+    def start(self, stream: DataFrame, checkpoint: str, trigger: dict) -> list:
+        judging = (stream.writeStream.foreachBatch(self.judge).option("checkpointLocation", f"{checkpoint}/files")
+                   .trigger(**trigger).start())
+        if "availableNow" in trigger:
+            judging.awaitTermination()
+        # Files of a batch that was run again replace earlier ones and are read again, which changes nothing: the
+        # state has one row a key.
+        self.events.create()
+        events = (self.spark.readStream.schema(schemas.CONNECTION_ACTIVITY)
+                  .options(recursiveFileLookup="true", ignoreMissingFiles="true").parquet(self.events.folder))
+        return [judging, *super().start(events, f"{checkpoint}/events", trigger)]
+
     def appended(self) -> DataFrame:
-        return self.added.read()
+        """The imported rows whose key the stored log lacks."""
+        return ingest.not_stored(self.log.current(), self.stored, KEYS).select(*schemas.CONNECTION_ACTIVITY.fieldNames())
 
     def refused_files(self) -> DataFrame:
         return self.refused.read()
@@ -82,58 +115,48 @@ class ConnectionImport:
 # ---------------------------------------------------------------------------------------------
 
 FIRING = ["user_name", "session_started_at_utc", "pid", "statement_id", "trigger_event"]
-FIRING_PARTIAL = T.StructType([f for f in schemas.DDL_COMMAND_EVENTS.fields if f.name in FIRING] + [
-    T.StructField("object_identity", T.StringType()), T.StructField("command_tag", T.StringType()),
-    T.StructField("statement_started_at_utc", T.TimestampNTZType())])
-
-
-def _smallest_object(df: DataFrame) -> DataFrame:
-    pick = F.min(F.when(F.col("object_identity").isNotNull(),
-                        F.struct("object_identity", "command_tag", "statement_started_at_utc"))).alias("_o")
-    return (df.groupBy(*FIRING).agg(pick).where(F.col("_o").isNotNull())
-            .select(*FIRING, "_o.object_identity", "_o.command_tag", "_o.statement_started_at_utc"))
+CAPTURED = T.StructType([f for f in schemas.DDL_COMMAND_EVENTS.fields if f.name in FIRING]
+                        + [f for f in schemas.DDL_ACTIVITY.fields if f.name != "user_name"] + [T.StructField("reason", T.StringType())])
 
 
-class DdlCapture:
+class DdlCapture(KeyedJob):
     """Captures trigger payloads into the DDL log exactly once.
 
-    Rows of one firing may arrive in different batches, so each batch stores, per firing of
-    a registered user, the smallest object it saw. The merge of those partials (the smallest over
-    all batches), validated and without rows already stored, is then written to ``<folder>/added``
-    and the refused rows with their reason to ``<folder>/rejected``; the newest ``batch=<id>``
-    folder of each is the complete table. Once the added rows have been moved to the stored log,
-    start anew with an empty folder.
+    Rows of one firing may arrive in different batches; the state holds the smallest object of each firing of a
+    registered user. Each batch validates the firings it changed and stores them, refused ones with their reason.
     """
 
     def __init__(self, spark: SparkSession, folder: str, role_base: DataFrame, stored: DataFrame):
         self.role_base = role_base
         self.stored = stored
-        self.partials = BatchFolder(spark, f"{folder}/firings", FIRING_PARTIAL, _smallest_object)
-        self.added = BatchFolder(spark, f"{folder}/added", schemas.DDL_ACTIVITY)
-        self.refused = BatchFolder(spark, f"{folder}/rejected",
-                                   T.StructType([*schemas.DDL_ACTIVITY.fields, T.StructField("reason", T.StringType())]))
+        self.log = ChangeLog(spark, f"{folder}/firings", CAPTURED, FIRING)
 
-    def __call__(self, events: DataFrame, batch_id: int) -> None:
+    def keep(self, stream: DataFrame) -> DataFrame:
         users = membership.registered_users(self.role_base).select(F.col("role_name").alias("user_name"))
-        self.partials.write(_smallest_object(events.join(users, "user_name", "left_semi")), batch_id)
-        rows = ingest.ddl_events(_smallest_object(self.partials.read()), self.role_base).persist()
-        accepted, rejected = ingest.capture_ddl(rows, self.stored, self.role_base)
-        self.added.write(accepted, batch_id)
-        self.refused.write(rejected, batch_id)
-        rows.unpersist()
+        smallest = F.min(F.struct("object_identity", "command_tag", "statement_started_at_utc")).alias("first")
+        return stream.where(F.col("object_identity").isNotNull()).join(users, "user_name", "left_semi").groupBy(*FIRING).agg(smallest)
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        rows = changed.select(*FIRING, F.col("first.statement_started_at_utc").alias("statement_started_at_utc"),
+                              F.col("first.command_tag").alias("ddl_operation"), F.col("first.object_identity").alias("ddl_object"),
+                              session_id_from("session_started_at_utc", "pid").alias("session_id"))
+        self.log.write(validate_ddl_rows(rows, membership.registered_users(self.role_base)), batch_id)
 
     def appended(self) -> DataFrame:
-        return self.added.latest()
+        """The captured rows, each once, that differ from every row of the stored log."""
+        columns = schemas.DDL_ACTIVITY.fieldNames()
+        rows = self.log.current().where(F.col("reason").isNull()).select(*columns).distinct()
+        return ingest.not_stored(rows, self.stored, columns).select(*columns)
 
     def rejected(self) -> DataFrame:
-        return self.refused.latest()
+        return self.log.current().where(F.col("reason").isNotNull()).select(*schemas.DDL_ACTIVITY.fieldNames(), "reason")
 
 
 # ---------------------------------------------------------------------------------------------
 # Session state
 # ---------------------------------------------------------------------------------------------
 
-SESSION_PARTIAL = T.StructType([
+SESSION = T.StructType([
     T.StructField("session_id", T.StringType()),
     T.StructField("first_c", T.StructType([T.StructField("at", T.TimestampNTZType()),
                                            T.StructField("user", T.StringType())])),
@@ -142,83 +165,32 @@ SESSION_PARTIAL = T.StructType([
 ])
 
 
-def _session_partials(rows: DataFrame) -> DataFrame:
-    c = F.col("activity_type") == "C"
-    d = F.col("activity_type") == "D"
-    return (rows.where(F.col("session_id") != PLACEHOLDER_SESSION).groupBy("session_id")
-            .agg(F.min(F.when(c, F.struct(F.col("activity_at_utc").alias("at"), F.col("user_name").alias("user"))))
-                 .alias("first_c"),
-                 F.max(F.when(d, F.col("activity_at_utc"))).alias("last_d"),
-                 F.bool_or(d).alias("has_d")))
-
-
-def _merge_sessions(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("session_id").agg(F.min("first_c").alias("first_c"), F.max("last_d").alias("last_d"),
-                                              F.bool_or("has_d").alias("has_d"))
+class SessionTracker(KeyedJob):
+    """Keeps the sessions of a stream of connection rows that may arrive in any order.
 
-
-class SessionTracker:
-    """Keeps the open sessions of a stream of connection rows that may arrive in any order.
-
-    Per batch and session it stores the earliest connection and whether a disconnection was
-    seen; merged, a session is open once it has a connection and no disconnection.
+    The state holds each session's earliest connection, its latest disconnection and whether it has one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.partials = BatchFolder(spark, f"{folder}/sessions", SESSION_PARTIAL, _merge_sessions)
+        self.log = ChangeLog(spark, f"{folder}/sessions", SESSION, "session_id")
 
-    def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        self.partials.write(_session_partials(rows), batch_id)
+    def keep(self, stream: DataFrame) -> DataFrame:
+        c, d = F.col("activity_type") == "C", F.col("activity_type") == "D"
+        return (stream.where(F.col("session_id") != PLACEHOLDER_SESSION).groupBy("session_id")
+                .agg(F.min(F.when(c, F.struct(F.col("activity_at_utc").alias("at"), F.col("user_name").alias("user")))).alias("first_c"),
+                     F.max(F.when(d, F.col("activity_at_utc"))).alias("last_d"), F.bool_or(d).alias("has_d")))
 
     def open_sessions(self) -> DataFrame:
-        from auditlens.functions.text import pid_from_session
-        merged = _merge_sessions(self.partials.read())
-        return (merged.where(F.col("first_c").isNotNull() & ~F.col("has_d"))
+        """A session is open once it has a connection and no disconnection."""
+        return (self.log.current().where(F.col("first_c").isNotNull() & ~F.col("has_d"))
                 .select(F.col("first_c.user").alias("user_name"), "session_id",
                         pid_from_session("session_id").alias("pid"), F.col("first_c.at").alias("session_started_at")))
 
-    def owners(self, rows: DataFrame) -> DataFrame:
-        """Everyone who owns, or owned before the last batch, a session that ``rows`` mention."""
-        touched = rows.select("session_id").distinct()
-        return (self.partials.read().join(touched, "session_id", "left_semi").where(F.col("first_c").isNotNull())
-                .select(F.col("first_c.user").alias("user_name")))
-
-    def intervals(self, users: DataFrame | None = None) -> DataFrame:
-        """Merged sessions with a connection: user, session_id, opened_at, closed_at.
-
-        With ``users`` (column ``user_name``), only their sessions are merged: the partials are
-        scanned once to find those sessions, and only their rows are shuffled.
-        """
-        partials = self.partials.read()
-        if users is not None:
-            theirs = (partials.where(F.col("first_c").isNotNull())
-                      .join(users.select(F.col("user_name").alias("_u")), F.col("first_c.user") == F.col("_u"),
-                            "left_semi")
-                      .select("session_id").distinct())
-            partials = partials.join(theirs, "session_id", "left_semi")
-        merged = _merge_sessions(partials)
-        return (merged.where(F.col("first_c").isNotNull())
-                .select(F.col("first_c.user").alias("user_name"), "session_id", F.col("first_c.at").alias("opened_at"),
-                        F.col("last_d").alias("closed_at")))
-
 
 # ---------------------------------------------------------------------------------------------
 # Live activity summary
 # ---------------------------------------------------------------------------------------------
 
-ACTIVITY_EVENT = T.StructType([
-    T.StructField("user_name", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("at", T.TimestampNTZType()), T.StructField("ddl_operation", T.StringType()),
-    T.StructField("ddl_object", T.StringType())])
-
-SUMMARY_PARTIAL = T.StructType([
-    T.StructField("user_name", T.StringType()), T.StructField("ddl_count", T.LongType()),
-    T.StructField("last_ddl", T.StructType([T.StructField("at", T.TimestampNTZType()),
-                                            T.StructField("op", T.StringType()),
-                                            T.StructField("obj", T.StringType())])),
-    T.StructField("connection_count", T.LongType()), T.StructField("last_connection_at", T.TimestampNTZType())])
-
-
 SUMMARY = T.StructType([
     T.StructField("user_name", T.StringType()), T.StructField("ddl_count", T.LongType()),
     T.StructField("last_ddl_operation", T.StringType()), T.StructField("last_ddl_object", T.StringType()),
@@ -236,83 +208,61 @@ def activity_events(ddl_rows: DataFrame, connection_rows: DataFrame) -> DataFram
     return ddl.unionByName(conn)
 
 
-def _merge_summaries(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("user_name").agg(
-        F.sum("ddl_count").alias("ddl_count"), F.max("last_ddl").alias("last_ddl"),
-        F.sum("connection_count").alias("connection_count"), F.max("last_connection_at").alias("last_connection_at"))
-
-
-class SummaryKeeper:
-    """Keeps every user's activity summary current as both logs stream in.
-
-    After each batch the whole summary table, one row per user, is written to ``<folder>/table``;
-    its newest ``batch=<id>`` folder is the current one.
-    """
+class SummaryKeeper(KeyedJob):
+    """Keeps every user's activity summary current as both logs stream in (see :func:`activity_events`)."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.partials = BatchFolder(spark, f"{folder}/summary", SUMMARY_PARTIAL, _merge_summaries)
-        self.table = BatchFolder(spark, f"{folder}/table", SUMMARY)
-
-    def __call__(self, events: DataFrame, batch_id: int) -> None:
-        ddl = F.col("kind") == "DDL"
-        conn = F.col("kind") == "C"
-        partial = events.groupBy("user_name").agg(
-            F.count_if(ddl).alias("ddl_count"),
-            F.max(F.when(ddl, F.struct(F.col("at").alias("at"), F.col("ddl_operation").alias("op"),
-                                       F.col("ddl_object").alias("obj")))).alias("last_ddl"),
-            F.count_if(conn).alias("connection_count"),
-            F.max(F.when(conn, F.col("at"))).alias("last_connection_at"))
-        self.partials.write(partial, batch_id)
-        self.table.write(self._current(), batch_id)
+        self.log = ChangeLog(spark, f"{folder}/summary", SUMMARY, "user_name")
 
-    def summary(self) -> DataFrame:
-        return self.table.latest()
+    def keep(self, stream: DataFrame) -> DataFrame:
+        ddl, conn = F.col("kind") == "DDL", F.col("kind") == "C"
+        last = F.max(F.when(ddl, F.struct("at", F.col("ddl_operation").alias("op"), F.col("ddl_object").alias("obj"))))
+        return (stream.groupBy("user_name")
+                .agg(F.count_if(ddl).alias("ddl_count"), last.alias("last"), F.count_if(conn).alias("connection_count"),
+                     F.max(F.when(conn, F.col("at"))).alias("last_connection_at"))
+                .select("user_name", "ddl_count", F.col("last.op").alias("last_ddl_operation"), F.col("last.obj").alias("last_ddl_object"),
+                        F.col("last.at").alias("last_ddl_activity_at"), "connection_count", "last_connection_at"))
 
-    def _current(self) -> DataFrame:
-        merged = _merge_summaries(self.partials.read())
-        return merged.select("user_name", F.col("ddl_count").cast("bigint"), F.col("last_ddl.op").alias("last_ddl_operation"),
-                             F.col("last_ddl.obj").alias("last_ddl_object"),
-                             F.col("last_ddl.at").alias("last_ddl_activity_at"),
-                             F.col("connection_count").cast("bigint"), "last_connection_at")
+    def summary(self) -> DataFrame:
+        return self.log.current()
 
 
 # ---------------------------------------------------------------------------------------------
 # Connection-limit alerts
 # ---------------------------------------------------------------------------------------------
 
-ALERT = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("breach_start", T.TimestampNTZType()),
-                      T.StructField("breach_end", T.TimestampNTZType()), T.StructField("peak_sessions", T.LongType())])
+BREACH = T.StructType([T.StructField("breach_start", T.TimestampNTZType()), T.StructField("breach_end", T.TimestampNTZType()),
+                       T.StructField("peak_sessions", T.LongType())])
+ALERTS = T.StructType([T.StructField("user_name", T.StringType()), T.StructField("breaches", T.ArrayType(BREACH))])
 
 
-class LimitAlerts:
+class LimitAlerts(SessionTracker):
     """Raises connection-limit breach alerts for students as connection rows stream in.
 
-    After each batch the breaches of the students whose sessions changed are recomputed from
-    all sessions merged so far and written as that batch's alerts (a student with no breach
-    left gets an empty marker row), so late rows revise earlier alerts. The current alerts are
-    each student's latest batch.
+    Each batch recomputes the breaches of the students whose sessions changed, so late rows revise earlier
+    alerts, and stores each such student's alerts, none included.
     """
 
     def __init__(self, spark: SparkSession, folder: str, student_names: DataFrame, limit: int = CONNECTION_LIMIT):
-        self.sessions = SessionTracker(spark, f"{folder}/state")
-        self.alerts = BatchFolder(spark, f"{folder}/alerts", ALERT)
+        super().__init__(spark, f"{folder}/state")
+        self.alerts = ChangeLog(spark, f"{folder}/alerts", ALERTS, "user_name")
         self.students = student_names.select("user_name")
         self.limit = limit
 
-    def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        self.sessions(rows, batch_id)
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        self.log.write(changed, batch_id)
+        changed = self.log.changed(batch_id)
+        owner = F.col("first_c.user").alias("user_name")
         # an earlier connection under another name moves a session from one student to another: both change
-        touched = (rows.select("user_name").unionByName(self.sessions.owners(rows)).distinct()
+        before = self.log.current(before_batch=batch_id).join(changed.select("session_id"), "session_id", "left_semi")
+        touched = (changed.select(owner).unionByName(before.select(owner)).distinct()
                    .join(self.students, "user_name", "left_semi"))
-        intervals = self.sessions.intervals(touched).join(touched, "user_name", "left_semi")
-        breaches = sessions.connection_limit_breaches(intervals, self.limit)
-        markers = touched.join(breaches.select("user_name"), "user_name", "left_anti").select(
-            "user_name", F.lit(None).cast("timestamp_ntz").alias("breach_start"),
-            F.lit(None).cast("timestamp_ntz").alias("breach_end"), F.lit(None).cast("bigint").alias("peak_sessions"))
-        self.alerts.write(breaches.unionByName(markers), batch_id)
+        intervals = (self.log.current(before_batch=batch_id + 1)
+                     .select(owner, "session_id", F.col("first_c.at").alias("opened_at"), F.col("last_d").alias("closed_at"))
+                     .join(touched, "user_name", "left_semi"))
+        breaches = (sessions.connection_limit_breaches(intervals, self.limit).groupBy("user_name")
+                    .agg(F.collect_list(F.struct(*BREACH.fieldNames())).alias("breaches")))
+        self.alerts.write(touched.join(breaches, "user_name", "left"), batch_id)
 
     def current(self) -> DataFrame:
-        alerts = self.alerts.read_with_batch()
-        latest = alerts.groupBy("user_name").agg(F.max("batch").alias("batch"))
-        return (alerts.join(latest, ["user_name", "batch"]).where(F.col("breach_start").isNotNull())
-                .select("user_name", "breach_start", "breach_end", "peak_sessions"))
+        return self.alerts.current().select("user_name", F.inline("breaches"))
