@@ -82,10 +82,19 @@ class Registration:
     catalog_schemas: DataFrame
     refused: DataFrame
     added_grants: DataFrame
+    decided: DataFrame
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in ("role_base", "role_grants", "server_roles", "catalog_schemas")}
+
+
+def request_digest(requests: DataFrame) -> F.Column:
+    """Stands for a request as it was submitted: its number and all it says."""
+    return F.sha2(F.to_json(F.struct(*sorted(requests.columns))), 256)
 
 
 def register(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame, server_roles: DataFrame,
-             catalog_schemas: DataFrame) -> Registration:
+             catalog_schemas: DataFrame, decided: DataFrame | None = None) -> Registration:
     """Apply registration requests.
 
     Among valid requests for one folded name, the highest ``seq`` wins. A new name gets a
@@ -93,10 +102,24 @@ def register(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame,
     extra info from the request, even when null. Each winner is granted its group role unless
     already a member, users get a server role that can log in, and missing schemas are added
     owned by the role.
+
+    ``decided`` is the ledger of requests judged before (``digest, reason``). A request in it is not judged again:
+    if it was refused it is refused for the same reason, else it has nothing left to do. So a batch sent twice
+    changes nothing, whatever the first run or later jobs made of the tables.
     """
     # judged once: the refused list, the winners and every new table version read it
     checkpoint_root(requests.sparkSession)
-    judged = validate_requests(requests, role_base, server_roles, catalog_schemas).checkpoint()
+    submitted = requests.select("seq", request_digest(requests).alias("digest"))
+    judged = validate_requests(requests, role_base, server_roles, catalog_schemas).join(submitted, "seq")
+    if decided is not None:
+        former = decided.select("digest", F.col("reason").alias("_former"), F.lit(True).alias("_decided"))
+        judged = (judged.join(former, "digest", "left").withColumn("_decided", F.col("_decided").isNotNull())
+                  .withColumn("reason", F.when(F.col("_decided"), F.col("_former")).otherwise(F.col("reason"))).drop("_former"))
+    else:
+        judged = judged.withColumn("_decided", F.lit(False))
+    judged = judged.checkpoint()
+    ledger = judged.where(~F.col("_decided")).select("digest", "reason").distinct()
+    judged = judged.where(~F.col("_decided") | F.col("reason").isNotNull()).drop("digest", "_decided")
     refused = judged.where(F.col("reason").isNotNull())
     valid = judged.where(F.col("reason").isNull())
     last = (valid.groupBy("role_name")
@@ -132,7 +155,7 @@ def register(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame,
                    .join(catalog_schemas.select("schema_name"), "schema_name", "left_anti")
                    .groupBy("schema_name").agg(F.min("owner_name").alias("owner_name")))
     return Registration(new_base, new_grants, server_roles.unionByName(server_new),
-                        catalog_schemas.unionByName(schemas_new), refused, added_grants)
+                        catalog_schemas.unionByName(schemas_new), refused, added_grants, ledger)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -269,6 +292,46 @@ def team_remove(requests: DataFrame, role_base: DataFrame, role_grants: DataFram
     return TeamChange(judged, new_grants, moves, apply_ownership(catalog_objects, moves))
 
 
+def judge_team_requests(team_requests: DataFrame, role_base: DataFrame, role_grants: DataFrame) -> DataFrame:
+    """Each team request with its names folded and the first reason it is refused (null = valid).
+
+    Names in double quotes keep their case, others are lower-cased; nothing is trimmed. Adds ``reason``:
+    'bad_action', 'not_student' or 'not_team'.
+    """
+    def fold(name: str) -> F.Column:
+        c = F.col(name)
+        quoted = (F.length(c) >= 2) & c.startswith('"') & c.endswith('"')
+        return F.when(quoted, c.substr(F.lit(2), F.length(c) - 2)).otherwise(F.lower(c)).alias(name)
+
+    studs, teams = _students_and_teams(role_base, role_grants)
+    reason = (F.when(~F.coalesce(F.col("action").isin("add", "remove"), F.lit(False)), "bad_action")
+              .when(F.col("_is_student").isNull(), "not_student").when(F.col("_is_team").isNull(), "not_team"))
+    return (team_requests.select("seq", "action", fold("student_name"), fold("team_name"))
+            .join(studs, "student_name", "left").join(teams, "team_name", "left")
+            .select("seq", "action", "student_name", "team_name", reason.alias("reason")))
+
+
+def change_teams(team_requests: DataFrame, role_base: DataFrame, role_grants: DataFrame,
+                 catalog_objects: DataFrame) -> TeamChange:
+    """Apply a batch of team requests; per student and team the valid request with the highest ``seq`` decides.
+
+    Objects that a student who leaves owns in the team's schema pass to the team. ``status`` is that of
+    :func:`judge_team_requests`.
+    """
+    judged = judge_team_requests(team_requests, role_base, role_grants).checkpoint()
+    decided = (judged.where(F.col("reason").isNull())
+               .groupBy(F.col("student_name").alias("member_name"), F.col("team_name").alias("role_name"))
+               .agg(F.max_by("action", "seq").alias("_action")))
+    edges = role_grants.select("member_name", "role_name")
+    new_grants = (edges.join(decided, ["member_name", "role_name"], "left_anti")
+                  .unionByName(decided.where("_action = 'add'").select("member_name", "role_name")))
+    leavers = (decided.where("_action = 'remove'").join(edges, ["member_name", "role_name"], "left_semi")
+               .select(F.col("member_name").alias("student_name"), F.col("role_name").alias("team_name")))
+    teams = membership.registered_teams(role_base).select(F.col("role_name").alias("team_name"), F.col("schema_name").alias("team_schema"))
+    moves = _hand_over_to_teams(leavers, teams, catalog_objects)
+    return TeamChange(judged, new_grants, moves, apply_ownership(catalog_objects, moves))
+
+
 def team_remove_all(team_names: DataFrame, role_base: DataFrame, role_grants: DataFrame,
                     catalog_objects: DataFrame) -> TeamChange:
     """Empty whole teams: every direct edge from a student to a listed team is removed.
@@ -379,6 +442,10 @@ class Offboarding:
     catalog_objects: DataFrame
     catalog_schemas: DataFrame
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name)
+                for name in ("role_base", "role_grants", "server_roles", "catalog_objects", "catalog_schemas")}
+
 
 def offboard(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame, server_roles: DataFrame,
              catalog_objects: DataFrame, catalog_schemas: DataFrame, acting_user: str,
@@ -494,3 +561,49 @@ def drop_all_teams(role_base: DataFrame, role_grants: DataFrame, server_roles: D
     return result
 
 
+# ---------------------------------------------------------------------------------------------
+# Change of term
+# ---------------------------------------------------------------------------------------------
+
+@dataclass
+class TermChange:
+    tables: dict[str, DataFrame]
+    refused: dict[str, DataFrame]
+
+
+def change_term(offboard_requests: DataFrame, role_requests: DataFrame, team_requests: DataFrame,
+                tables: dict[str, DataFrame], acting_user: str) -> TermChange:
+    """Remove leavers, register newcomers and change teams, each batch judged on the tables the one before leaves.
+
+    ``tables`` holds the registry, grants, server roles, catalog schemas and objects by name; so does the result.
+    ``refused`` holds each batch's refused requests with their reason.
+    """
+    now = dict(tables)
+
+    def take(changed: dict[str, DataFrame]) -> None:
+        # cut here: each batch reads its tables several times
+        now.update({name: rows.checkpoint() for name, rows in changed.items()})
+
+    left = offboard(offboard_requests, now["role_base"], now["role_grants"], now["server_roles"], now["catalog_objects"],
+                    now["catalog_schemas"], acting_user)
+    take(left.tables())
+    joined = register(role_requests, now["role_base"], now["role_grants"], now["server_roles"], now["catalog_schemas"])
+    take(joined.tables())
+    teams = change_teams(team_requests, now["role_base"], now["role_grants"], now["catalog_objects"])
+    take({"role_grants": teams.role_grants, "catalog_objects": teams.catalog_objects})
+    return TermChange(now, {"refused_removals": left.status.where(~F.col("status").isin("done", "registry_only")),
+                            "refused_registrations": joined.refused,
+                            "refused_team_changes": teams.status.where(F.col("reason").isNotNull())})
+
+
+def registry_changes(before: DataFrame, after: DataFrame, role_grants: DataFrame) -> DataFrame:
+    """Each role of either registry: 'removed', 'added', 'updated' or 'kept', and the number of teams it is directly in."""
+    details = F.struct("full_name", "is_team", "schema_name", "extra_info")
+    both = before.select("role_name", details.alias("_old")).join(after.select("role_name", details.alias("_new")), "role_name", "full")
+    change = (F.when(F.col("_new").isNull(), "removed").when(F.col("_old").isNull(), "added")
+              .when(F.col("_old").eqNullSafe(F.col("_new")), "kept").otherwise("updated"))
+    teams = (role_grants.distinct().join(membership.registered_teams(after).select("role_name"), "role_name", "left_semi")
+             .groupBy(F.col("member_name").alias("role_name")).agg(F.count("*").alias("_teams")))
+    return (both.join(teams, "role_name", "left")
+            .select("role_name", change.alias("change"),
+                    F.when(F.col("_new").isNull(), 0).otherwise(F.coalesce("_teams", F.lit(0))).cast("bigint").alias("team_count")))

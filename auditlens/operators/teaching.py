@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from auditlens.config import PLACEHOLDER_SESSION
 from auditlens.functions.times import ntz_literal, parse_log_time, to_local
-from auditlens.operators import audits, membership
+from auditlens.operators import audits
 
 FAILED_LOGIN = "28P01"
 CREATES = ("CREATE TABLE", "CREATE TABLE AS", "SELECT INTO")
@@ -115,27 +115,6 @@ def wrong_time_zones(logs: list[DataFrame], tz: str, summer: tuple[str, int], wi
     return lines.withColumn("expected_zone", expected).where(F.col("expected_zone") != zone)
 
 
-def changed_team_grants(team_requests: DataFrame, role_base: DataFrame, role_grants: DataFrame) -> DataFrame:
-    """``role_grants`` as a batch of team requests would leave it.
-
-    Valid requests add a registered student to, or remove one from, a registered team; per pair the one with the
-    highest ``seq`` decides. Names in double quotes keep their case, others are lower-cased; nothing is trimmed.
-    """
-    def fold(name: str) -> Column:
-        c = F.col(name)
-        quoted = (F.length(c) >= 2) & c.startswith('"') & c.endswith('"')
-        return F.when(quoted, c.substr(F.lit(2), F.length(c) - 2)).otherwise(F.lower(c))
-
-    students = membership.students(role_base, role_grants).select(F.col("user_name").alias("member_name"))
-    teams = membership.registered_teams(role_base).select("role_name")
-    decided = (team_requests.where(F.col("action").isin("add", "remove"))
-               .select(fold("student_name").alias("member_name"), fold("team_name").alias("role_name"), "seq", "action")
-               .join(students, "member_name", "left_semi").join(teams, "role_name", "left_semi")
-               .groupBy("member_name", "role_name").agg(F.max_by("action", "seq").alias("_action")))
-    return (role_grants.select("member_name", "role_name").join(decided, ["member_name", "role_name"], "left_anti")
-            .unionByName(decided.where("_action = 'add'").select("member_name", "role_name")))
-
-
 def schema_access_changes(role_base: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """(user, schema) pairs whose intended access differs between two sets of role grants; null is no access."""
     access = [audits.schema_access_report(role_base, grants).withColumnRenamed("access", name)

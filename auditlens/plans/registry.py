@@ -1,8 +1,8 @@
 """Registry jobs: validate and apply registrations, process removals, end-of-term clean-up.
 
-Jobs that change tables write complete new snapshots of every table they change into an
-output folder laid out like the input folder (``<name>.parquet``), so the next job can read
-the output folder as its input. By default the folder is new, under the checkpoint root.
+Jobs that change tables publish all of them together to a folder, which the next job can read as its input: a stop at
+any point leaves the former tables in force. It can be the input folder itself; by default it is a new one under the
+checkpoint root.
 """
 
 from __future__ import annotations
@@ -11,20 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.operators import registry
 from auditlens.plans import deployment as dep
-from auditlens.session import scratch_path
-from auditlens.sources.tables import Tables, table_path
-
-
-def publish(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write each table as ``<folder>/<name>.parquet``; each is a complete new version.
-
-    The folder must not be the one the tables were read from: a new version is written next to
-    the old one, never over it while it is being read.
-    """
-    for name, df in tables.items():
-        if any(table_path(folder, name).rstrip("/") in f.rstrip("/") for f in df.inputFiles()):
-            raise ValueError(f"{name} would overwrite the table it is computed from; publish to a new folder")
-        df.write.mode("overwrite").parquet(table_path(folder, name))
+from auditlens.session import checkpoint_root, scratch_path
+from auditlens.sources.tables import Tables
+from auditlens.sources.versions import publish
 
 
 def registry_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,31 +26,48 @@ def registry_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_register(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Apply the registration requests; returns the whole new registry.
 
-    Writes the new registry, grants, server roles and schemas, and the refused requests,
-    to ``out_folder``.
+    Publishes the new registry, grants, server roles and schemas, the refused requests, and the ledger of decided
+    requests: running the job again on what it published changes nothing.
     """
     t = Tables(spark, data_dir)
     folder = out_folder or scratch_path(spark, "registry")
-    result = registry.register(t.role_requests, t.role_base, t.role_grants, t.server_roles, t.catalog_schemas)
-    publish({"role_base": result.role_base, "role_grants": result.role_grants, "server_roles": result.server_roles,
-             "catalog_schemas": result.catalog_schemas, "refused_requests": result.refused}, folder)
-    return spark.read.parquet(table_path(folder, "role_base"))
+    ledger = t.decided_requests if "decided_requests" in t.version.tables else None
+    result = registry.register(t.role_requests, t.role_base, t.role_grants, t.server_roles, t.catalog_schemas, ledger)
+    new = {"decided_requests": result.decided}
+    publish(spark, folder, {**result.tables(), "refused_requests": result.refused, **(new if ledger is None else {})}, t.version,
+            appended=None if ledger is None else new)
+    return Tables(spark, folder).role_base
 
 
 def role_offboard(spark: SparkSession, data_dir: str, out_folder: str | None = None,
                   acting_user: str = dep.ACTING_USER) -> DataFrame:
     """Process the removal requests; returns one status row per request row."""
     t = Tables(spark, data_dir)
-    folder = out_folder or scratch_path(spark, "offboard")
     result = registry.offboard(t.offboard_requests, t.role_base, t.role_grants, t.server_roles, t.catalog_objects,
                                t.catalog_schemas, acting_user)
     status = result.status.checkpoint()
-    publish({"role_base": result.role_base, "role_grants": result.role_grants, "server_roles": result.server_roles,
-             "catalog_objects": result.catalog_objects, "catalog_schemas": result.catalog_schemas,
-             "object_actions": result.object_actions, "schema_actions": result.schema_actions}, folder)
+    publish(spark, out_folder or scratch_path(spark, "offboard"),
+            {**result.tables(), "object_actions": result.object_actions, "schema_actions": result.schema_actions}, t.version)
     return status
 
 
+def term_changeover(spark: SparkSession, data_dir: str, out_folder: str | None = None,
+                    acting_user: str = dep.ACTING_USER) -> DataFrame:
+    """Move from one term to the next: remove leavers, register newcomers, change teams, and publish it all together.
+
+    Returns what became of each role. The refused requests of each batch are published with the tables; the
+    activity logs stay as they are.
+    """
+    t = Tables(spark, data_dir)
+    checkpoint_root(spark)
+    names = ("role_base", "role_grants", "server_roles", "catalog_schemas", "catalog_objects")
+    change = registry.change_term(t.offboard_requests, t.role_requests, t.team_requests, {name: getattr(t, name) for name in names}, acting_user)
+    folder = out_folder or scratch_path(spark, "term")
+    publish(spark, folder, {**change.tables, **change.refused}, t.version)
+    new = Tables(spark, folder)
+    return registry.registry_changes(t.role_base, new.role_base, new.role_grants)
+
+
 def offboard_ownership_plan(spark: SparkSession, data_dir: str, acting_user: str = dep.ACTING_USER) -> DataFrame:
     """Every schema and object of roles about to be removed, and whether it is kept, dropped or given to whom."""
     t = Tables(spark, data_dir)
@@ -74,11 +80,9 @@ def offboard_ownership_plan(spark: SparkSession, data_dir: str, acting_user: str
         "'object' AS item_type", "schema_name", "object_name", "kind_code", "signature", "old_owner", "action AS decision", "new_owner"))
 
 
-def _ownership_of(result: registry.Offboarding, spark: SparkSession, folder: str) -> DataFrame:
-    publish({"role_base": result.role_base, "role_grants": result.role_grants, "server_roles": result.server_roles,
-             "catalog_objects": result.catalog_objects, "catalog_schemas": result.catalog_schemas,
-             "object_actions": result.object_actions, "schema_actions": result.schema_actions}, folder)
-    actions = spark.read.parquet(table_path(folder, "object_actions"))
+def _ownership_of(result: registry.Offboarding, t: Tables, folder: str) -> DataFrame:
+    publish(t.spark, folder, {**result.tables(), "object_actions": result.object_actions, "schema_actions": result.schema_actions}, t.version)
+    actions = Tables(t.spark, folder).object_actions
     return actions.where("action = 'reassign'").select(*registry.OWNERSHIP_COLUMNS)
 
 
@@ -88,7 +92,7 @@ def drop_all_students(spark: SparkSession, data_dir: str, out_folder: str | None
     t = Tables(spark, data_dir)
     result = registry.drop_all_students(t.role_base, t.role_grants, t.server_roles, t.catalog_objects,
                                         t.catalog_schemas, acting_user)
-    return _ownership_of(result, spark, out_folder or scratch_path(spark, "drop-students"))
+    return _ownership_of(result, t, out_folder or scratch_path(spark, "drop-students"))
 
 
 def drop_all_teams(spark: SparkSession, data_dir: str, out_folder: str | None = None,
@@ -97,4 +101,4 @@ def drop_all_teams(spark: SparkSession, data_dir: str, out_folder: str | None =
     t = Tables(spark, data_dir)
     result = registry.drop_all_teams(t.role_base, t.role_grants, t.server_roles, t.catalog_objects,
                                      t.catalog_schemas, acting_user)
-    return _ownership_of(result, spark, out_folder or scratch_path(spark, "drop-teams"))
+    return _ownership_of(result, t, out_folder or scratch_path(spark, "drop-teams"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlens.operators import membership, teaching
+from auditlens.operators import membership, registry, teaching
 from auditlens.plans import deployment as dep
 from auditlens.sources.tables import Tables
 
@@ -41,5 +41,5 @@ def log_time_zone_audit(spark: SparkSession, data_dir: str, tz: str = dep.LOCAL_
 def team_schema_access_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which users would gain or lose access to which schemas if the team requests were applied."""
     t = Tables(spark, data_dir)
-    after = teaching.changed_team_grants(t.team_requests, t.role_base, t.role_grants).checkpoint()
+    after = registry.change_teams(t.team_requests, t.role_base, t.role_grants, t.catalog_objects).role_grants.checkpoint()
     return teaching.schema_access_changes(t.role_base, t.role_grants, after)

@@ -1,6 +1,7 @@
 """Reading the stored tables.
 
-Each table lives at ``<data_dir>/<name>.parquet`` (a file or a folder of parts). Reads are
+Each table lives at ``<data_dir>/<name>.parquet`` (a file or a folder of parts), or where the last version
+published to ``data_dir`` says (see :mod:`auditlens.sources.versions`). Reads are
 lazy and column-pruned by Catalyst, so a job touches only the columns and row groups it needs.
 """
 
@@ -9,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens import schemas
+from auditlens.sources.versions import current_version
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
     """Read one stored table with its declared schema (no footer sampling to infer it).
 
     A table stored partitioned (for example by day) reads the same; its partition columns
@@ -23,19 +21,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     declared = schemas.TABLES.get(name)
     if declared is None:
-        return spark.read.parquet(table_path(data_dir, name))
-    df = spark.read.schema(declared).parquet(table_path(data_dir, name))
+        return spark.read.parquet(*paths)
+    df = spark.read.schema(declared).parquet(*paths)
     return df.select(*[f.name for f in declared.fields])
 
 
 class Tables:
-    """Lazy accessors for the tables under one folder, e.g. ``Tables(spark, path).role_base``."""
+    """Lazy accessors for the tables under one folder, e.g. ``Tables(spark, path).role_base``.
+
+    All tables are those of the version in force when this object was made.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = data_dir
+        self.version = current_version(spark, data_dir)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.version.paths(name), name)

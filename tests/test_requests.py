@@ -1,44 +1,26 @@
 """Request jobs: the tables they write are read back, and running a job on its own output changes nothing."""
 
-import shutil
-
-import pytest
-
 from auditlens import schemas
 from auditlens.operators import registry as ops
 from auditlens.plans import catalog, reports, requests
 from auditlens.sources.tables import Tables
 
 
-@pytest.fixture
-def folders(data_dir, tmp_path):
-    """A copy of the registry tables, and a function that makes the next input folder out of an output folder."""
-    def next_input(name, out=None, before=data_dir):
-        folder = tmp_path / name
-        folder.mkdir()
-        for table in ("role_base", "role_grants", "server_roles", "catalog_objects", "catalog_schemas", "catalog_columns"):
-            source = f"{out}/{table}.parquet" if out and (tmp_path / out / f"{table}.parquet").exists() else f"{before}/{table}.parquet"
-            (shutil.copytree if source.startswith(str(tmp_path)) and (tmp_path / source).is_dir() else shutil.copy)(source, folder / f"{table}.parquet")
-        return str(folder)
-    return next_input, tmp_path
-
-
 def edges(spark, folder):
     return set(map(tuple, Tables(spark, folder).role_grants.collect()))
 
 
-def test_granted_and_revoked_edges_are_stored(spark, folders):
-    next_input, root = folders
-    first = next_input("in1")
-    user = Tables(spark, first).role_base.where("NOT is_team").orderBy("role_name").first().role_name
+def test_granted_and_revoked_edges_are_stored(spark, data_dir, tmp_path):
+    out = str(tmp_path)
+    user = Tables(spark, data_dir).role_base.where("NOT is_team").orderBy("role_name").first().role_name
     wanted = spark.createDataFrame([(user, "grp_dbmanager"), (user, "grp_dbmanager")], "member_name string, role_name string")
-    before = edges(spark, first) - {(user, "grp_dbmanager")}
-    requests.grant_roles(spark, first, wanted, str(root / "out1"))
-    second = next_input("in2", str(root / "out1"), first)
-    assert edges(spark, second) == before | {(user, "grp_dbmanager")}
-    assert requests.grant_roles(spark, second, wanted, str(root / "out2")).count() == 0
-    requests.revoke_groups(spark, second, spark.createDataFrame([(user, "grp_dbmanager")], "role_name string, group_name string"), str(root / "out3"))
-    assert edges(spark, str(root / "out3")) == before
+    before = edges(spark, data_dir) - {(user, "grp_dbmanager")}
+    requests.grant_roles(spark, data_dir, wanted, out)
+    assert edges(spark, out) == before | {(user, "grp_dbmanager")}
+    # what was published is a complete input, and can be published to
+    assert requests.grant_roles(spark, out, wanted, out).count() == 0
+    requests.revoke_groups(spark, out, spark.createDataFrame([(user, "grp_dbmanager")], "role_name string, group_name string"), out)
+    assert edges(spark, out) == before
 
 
 def test_objects_in_a_schema_with_a_dot_are_found_by_name(spark):

@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from auditlens.operators import audits, teaching
+from auditlens import schemas
+from auditlens.operators import audits, registry as maintenance, teaching
 from auditlens.plans import reference_sql
 from auditlens.plans import teaching as jobs
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -42,7 +43,8 @@ def test_team_requests_change_access(spark):
     base, grants = registry(spark)
     requests = spark.createDataFrame([(1, "add", "ANN", "red"), (2, "remove", "bob", "sub"), (3, "add", "ann", "Sub"), (4, "remove", '"ann"', "sub"), (5, "add", " ann", "sub"),
                                       (6, "add", "ins", "sub"), (7, None, "bob", "red"), (8, "add", None, "red")], "seq long, action string, student_name string, team_name string")
-    after = teaching.changed_team_grants(requests, base, grants)
+    objects = spark.createDataFrame([], schemas.CATALOG_OBJECTS)
+    after = maintenance.change_teams(requests, base, grants, objects).role_grants
     changes = teaching.schema_access_changes(base, grants, after).select("user_name", "schema_name", "access_before", "access_after")
     assert sorted(map(tuple, changes.collect())) == [("ann", "red", None, "full"), ("bob", "red", "full", None), ("bob", "sub", "full", None)]
 
