@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, per_class: int,
-                    text_chars: int = 50_000) -> tuple[list[str], np.ndarray]:
-    """Up to ``per_class`` whole texts of each class (0 and 1) and their labels.
+                    text_chars: int = 50_000) -> DataFrame:
+    """Up to ``per_class`` whole texts of each class (0 and 1) and their labels, as one sorted partition.
 
     The ids are chosen by a hash among those labelled without contradiction, so any two runs agree, and only
-    the chosen texts travel. Texts beyond ``text_chars`` characters are passed over, which bounds what the
-    driver holds: ``2 * per_class * text_chars`` characters at most.
+    the chosen texts travel. Texts beyond ``text_chars`` characters are passed over, which bounds the
+    sample: ``2 * per_class * text_chars`` characters at most.
     """
     judged = (labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min(column).alias("label"), F.max(column).alias("other"))
@@ -23,11 +27,27 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, per_cl
     for value in (0, 1):
         part = judged.where(F.col("label") == value).orderBy(order, "doc_id").limit(per_class)
         chosen = part if chosen is None else chosen.unionAll(part)
-    # at most 2 * per_class short rows
-    rows = (documents.select("doc_id", "text").where(F.length("text").between(1, text_chars))
+    # at most 2 * per_class short rows are broadcast
+    return (documents.select("doc_id", "text").where(F.length("text").between(1, text_chars))
             .join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-            .orderBy(order, "doc_id").collect())
-    return [r.text for r in rows], np.array([r.label for r in rows], np.float32)
+            .repartition(1).sortWithinPartitions(order, "doc_id").select("text", F.col("label").cast("float").alias("label")))
+
+
+def fitted(sample: DataFrame, fit: Callable) -> dict:
+    """The attributes of the model that ``fit(texts, labels)`` returns, trained in a task beside the sample.
+
+    Only the model comes to the driver.
+    """
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = [], []
+        for batch in batches:
+            texts += batch.column("text").to_pylist()
+            labels += batch.column("label").to_pylist()
+        model = pickle.dumps(vars(fit(texts, np.array(labels, np.float32))))
+        yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], names=["model"])
+
+    row = sample.mapInArrow(train, "model binary").first()
+    return pickle.loads(row.model) if row else vars(fit([], np.zeros(0, np.float32)))
 
 
 def slices(texts: list[str], size: int) -> tuple[list[str], np.ndarray]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,16 +31,30 @@ END_ID = 0
 # How byte-level BPE splits a text before it merges bytes; names of special tokens and the ids they have.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
+# The encoder's pattern gives up on about a million blanks in a row, so long runs are split off by hand.
+LONG_BLANK = 100_000
+_LONG_BLANK = re.compile(r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{%d,}" % LONG_BLANK)
 
 
 def encoder(ranks: bytes):
     """A function from a text to its token ids (unsigned 32-bit), for a file of base64 tokens and their ranks."""
     import tiktoken
-    pairs = (line.split() for line in ranks.splitlines())
-    encoding = tiktoken.Encoding(
-        "byte-level BPE", pat_str=SPLIT,
-        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs}, special_tokens=SPECIAL)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    tokens = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines())}
+    whole, blank = (tiktoken.Encoding("byte-level BPE", pat_str=pattern, mergeable_ranks=tokens, special_tokens=SPECIAL)
+                    for pattern in (SPLIT, r"\s+"))
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) < LONG_BLANK or not (runs := [run.span() for run in _LONG_BLANK.finditer(text)]):
+            return whole.encode_to_numpy(text, allowed_special="all")
+        parts, at = [], 0
+        for start, end in runs:
+            # the last blank before a word is split off with the word
+            end -= end < len(text)
+            parts += [whole.encode_to_numpy(text[at:start], allowed_special="all"), blank.encode_to_numpy(text[start:end])]
+            at = end
+        return np.concatenate([*parts, whole.encode_to_numpy(text[at:], allowed_special="all")])
+
+    return encode
 
 
 def _tokenise(ranks: bytes, end_id: int):
@@ -135,14 +150,16 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, shares: dict[s
     for source, wanted in (shares or {}).items():
         share = F.when(F.col("source") == source, F.lit(float(wanted))).otherwise(share)
     parts = parts.select("source", "task", (F.sum("tokens").over(queue.orderBy("task")) - F.col("tokens")).alias("queue_start"),
-                         (share * (sequence_tokens * window_sequences)).alias("earned"))
+                         (share * (sequence_tokens * window_sequences)).alias("earned"), F.sum("tokens").over(queue).alias("queued"))
     # written, so that its true size decides whether it can be broadcast
     parts.write.parquet(f"{folder}/queues")
     queues = spark.read.schema(parts.schema).parquet(f"{folder}/queues")
 
+    # Each queue starts at a place of its own and goes round, or all sources of a single document would end up together.
+    start = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     end = F.col("queue_start") + F.col("before") + F.col("doc_tokens")
     placed = (tokens.join(queues, ["source", "task"]).withColumn("end", end)
-              .withColumn("window", F.floor((F.col("end") - 1) / F.col("earned"))))
+              .withColumn("window", F.floor(F.pmod(F.col("end") - 1 + start * F.col("queued"), F.col("queued")) / F.col("earned"))))
     # a window holds about window_sequences * sequence_tokens tokens
     in_window = Window.partitionBy("window").orderBy("source", "end")
     placed = placed.withColumn("place", F.sum("doc_tokens").over(in_window) - F.col("doc_tokens"))

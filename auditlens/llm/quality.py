@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.llm.labels import blocks, labelled_sample, slices
+from auditlens.llm.labels import blocks, fitted, labelled_sample, slices
 
 WIDTH = 6
 FILTERS = 16
@@ -131,7 +131,7 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 10, batch: int = 40,
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
     """Fit a network on up to ``per_class`` documents of each class of ``labels.quality``."""
-    return fit(*labelled_sample(documents, labels, "quality", per_class))
+    return QualityModel(**fitted(labelled_sample(documents, labels, "quality", per_class), fit))
 
 
 def quality(text: Column, model: QualityModel) -> Column:

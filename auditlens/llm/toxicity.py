@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.llm.labels import blocks, labelled_sample, slices
+from auditlens.llm.labels import blocks, fitted, labelled_sample, slices
 
 GRAM_SIZES = (3, 4, 5)
 BUCKETS = 1 << 17
@@ -246,7 +246,7 @@ def _vocabulary(texts: list[str], block_chars: int = 300_000) -> tuple[np.ndarra
 
 def train(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Fit a model on up to ``per_class`` documents of each class of ``labels.toxic``."""
-    return fit(*labelled_sample(documents, labels, "toxic", per_class))
+    return ToxicityModel(**fitted(labelled_sample(documents, labels, "toxic", per_class), fit))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

@@ -207,3 +207,23 @@ def test_classifiers_without_usable_labels(spark):
     assert quality.train(documents, nothing).score(["", "x"]).tolist() == [0.5, 0.5]
     one_class = spark.createDataFrame([(4, 1, 1), (5, 1, 1)], "doc_id long, toxic int, quality int")
     assert (toxicity.train(documents, one_class).score(["", "x"]) > 0.5).all()
+
+
+def test_long_runs_of_blanks_are_encoded_like_the_tokenizer_does():
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encode = packing.encoder(file.read())
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 2_000_000 + "word", "a" + "\n" * 150_000 + "\nb" + " \t" * 60_000, "x" + "\u2003" * 100_001 + "'s", " " * 100_000, "\x1c" * 100_001):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_many_small_sources_fill_all_windows_alike(spark):
+    documents = [(k, sentence(k, 20)) for k in range(2000)]
+    pieces = packing.pack(corpus(spark, documents, lambda i: f"site{i}"), sequence_tokens=128, window_sequences=16)
+    sizes = collections.Counter()
+    for p in pieces.select("length", (F.col("sequence_id") / 2**32).cast("long").alias("window")).collect():
+        sizes[p.window] += p.length
+    assert len(sizes) >= sum(sizes.values()) // 2048
+    assert max(sizes.values()) < 2 * 2048
