@@ -143,20 +143,22 @@ def pack(documents: DataFrame, tokenizer_file: str | None = None, shares: dict[s
     tokens = spark.read.schema(schema).parquet(f"{folder}/tokens")
 
     # one row a task and source: where the task's documents start in their queue, and what the queue earns a window
-    parts = tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("tokens"))
+    parts = tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("tokens"), F.count("*").alias("rows"))
     queue = Window.partitionBy("source")
     total = max(1, tokens.agg(F.sum("doc_tokens")).first()[0] or 0)
     share = F.sum("tokens").over(queue) / F.lit(float(total))
     for source, wanted in (shares or {}).items():
         share = F.when(F.col("source") == source, F.lit(float(wanted))).otherwise(share)
     parts = parts.select("source", "task", (F.sum("tokens").over(queue.orderBy("task")) - F.col("tokens")).alias("queue_start"),
-                         (share * (sequence_tokens * window_sequences)).alias("earned"), F.sum("tokens").over(queue).alias("queued"))
+                         (share * (sequence_tokens * window_sequences)).alias("earned"), F.sum("tokens").over(queue).alias("queued"),
+                         F.sum("rows").over(queue).alias("documents"))
     # written, so that its true size decides whether it can be broadcast
     parts.write.parquet(f"{folder}/queues")
     queues = spark.read.schema(parts.schema).parquet(f"{folder}/queues")
 
-    # Each queue starts at a place of its own and goes round, or all sources of a single document would end up together.
-    start = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    # A source that earns less than a document a window starts its queue at a place of its own and goes round, or
+    # all sources of a single document would end up together.
+    start = F.when(F.col("earned") * F.col("documents") < F.col("queued"), F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / F.lit(float(1 << 20))).otherwise(0.0)
     end = F.col("queue_start") + F.col("before") + F.col("doc_tokens")
     placed = (tokens.join(queues, ["source", "task"]).withColumn("end", end)
               .withColumn("window", F.floor(F.pmod(F.col("end") - 1 + start * F.col("queued"), F.col("queued")) / F.col("earned"))))
