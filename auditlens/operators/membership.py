@@ -92,6 +92,26 @@ def membership_closure(role_base: DataFrame, role_grants: DataFrame, server_role
     return reach_roles(role_grants, names)
 
 
+def refresh_closure(closure: DataFrame, old_grants: DataFrame, new_grants: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The closure after a change of grants, and the pairs ``gained`` or ``lost`` (``member_name, role_name, change``).
+
+    Only roles that belonged to one whose own grants changed can gain or lose anything, so only their memberships
+    are followed anew; all others are taken over.
+    """
+    old, new = (g.select("member_name", "role_name").distinct() for g in (old_grants, new_grants))
+    moved = old.exceptAll(new).unionByName(new.exceptAll(old)).select(F.col("member_name").alias("role_name")).distinct()
+    affected = closure.join(moved, "role_name", "left_semi").select("member_name").distinct().checkpoint()
+    # followed upwards: the same search with every grant turned round
+    turned = new.select(F.col("role_name").alias("member_name"), F.col("member_name").alias("role_name"))
+    after = (reach_roles(turned, affected.select(F.col("member_name").alias("role_name")))
+             .select(F.col("role_name").alias("member_name"), F.col("member_name").alias("role_name")))
+    before = closure.join(affected, "member_name", "left_semi")
+    pair = ["member_name", "role_name"]
+    changes = (after.join(before, pair, "left_anti").withColumn("change", F.lit("gained"))
+               .unionByName(before.join(after, pair, "left_anti").withColumn("change", F.lit("lost"))))
+    return closure.join(affected, "member_name", "left_anti").select(*pair).unionByName(after.select(*pair)), changes
+
+
 def group_memberships(role_grants: DataFrame, groups: Iterable[str] = MEMBER_GROUPS) -> DataFrame:
     """(member_name, role_name) for the given group roles only."""
     spark = role_grants.sparkSession

@@ -158,6 +158,31 @@ def register(requests: DataFrame, role_base: DataFrame, role_grants: DataFrame,
                         catalog_schemas.unionByName(schemas_new), refused, added_grants, ledger)
 
 
+def rerun_requests(log: DataFrame) -> DataFrame:
+    """Which waiting requests of ``log`` were applied before, and which waiting batches came before.
+
+    Two requests are the same if they say the same, whatever the case of an unquoted name. A waiting batch was sent
+    before if an earlier batch holds all its waiting requests; only batches with its rarest request are compared.
+    """
+    said = F.sha2(F.to_json(F.struct(fold_name("role_name").alias("role_name"), "full_name", "is_team", "group_name", "schema_name",
+                                     "extra_info", "ok_if_role_exists", "ok_if_schema_exists")), 256)
+    requests = log.select("request_id", "batch_id", "outcome", "decided_at_utc", said.alias("said"))
+    applied = (requests.where("outcome = 'applied'").groupBy("said")
+               .agg(F.min(F.struct("request_id", "decided_at_utc")).alias("first")))
+    waiting = requests.where("outcome IS NULL")
+
+    held = requests.select(F.col("batch_id").alias("earlier"), "said").distinct()
+    asked = waiting.select("batch_id", "said").distinct()
+    spread = held.groupBy("said").agg(F.count("*").alias("batches"))
+    rarest = asked.join(spread, "said").groupBy("batch_id").agg(F.min_by("said", "batches").alias("said"), F.count("*").alias("asked"))
+    candidates = rarest.join(held, "said").where("earlier < batch_id").select("batch_id", "earlier", "asked")
+    resent = (candidates.join(asked, "batch_id").join(held, ["earlier", "said"]).groupBy("batch_id", "earlier", "asked").agg(F.count("*").alias("found"))
+              .where("found = asked").groupBy("batch_id").agg(F.min("earlier").alias("resent_batch_id")))
+    return (waiting.join(applied, "said", "left").join(resent, "batch_id", "left")
+            .select("request_id", "batch_id", F.col("first.request_id").alias("applied_request_id"),
+                    F.col("first.decided_at_utc").alias("applied_at"), "resent_batch_id"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Membership edges
 # ---------------------------------------------------------------------------------------------

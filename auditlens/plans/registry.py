@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlens.operators import registry
+from auditlens.operators import membership, registry
 from auditlens.plans import deployment as dep
 from auditlens.session import checkpoint_root, scratch_path
 from auditlens.sources.tables import Tables
@@ -39,6 +39,32 @@ def registry_register(spark: SparkSession, data_dir: str, out_folder: str | None
     return Tables(spark, folder).role_base
 
 
+def registry_rerun_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which waiting registration requests were applied already, and which waiting batches were sent before."""
+    return registry.rerun_requests(Tables(spark, data_dir).role_request_log)
+
+
+def membership_upkeep(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Apply the team requests and bring the stored memberships up to date; returns every membership gained or lost.
+
+    Publishes the new grants, what teams take over from leavers, and the ``memberships``. Those already published with
+    the tables are built upon; otherwise they are worked out first.
+    """
+    t = Tables(spark, data_dir)
+    checkpoint_root(spark)
+    if "memberships" in t.version.tables:
+        stored = t.memberships
+    else:
+        stored = membership.membership_closure(t.role_base, t.role_grants, t.server_roles)
+    teams = registry.change_teams(t.team_requests, t.role_base, t.role_grants, t.catalog_objects)
+    grants = teams.role_grants.checkpoint()
+    memberships, changes = membership.refresh_closure(stored, t.role_grants, grants)
+    changes = changes.checkpoint()
+    publish(spark, out_folder or scratch_path(spark, "memberships"),
+            {"role_grants": grants, "catalog_objects": teams.catalog_objects, "memberships": memberships}, t.version)
+    return changes
+
+
 def role_offboard(spark: SparkSession, data_dir: str, out_folder: str | None = None,
                   acting_user: str = dep.ACTING_USER) -> DataFrame:
     """Process the removal requests; returns one status row per request row."""

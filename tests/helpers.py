@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLE_NAMES = ["role_base", "role_grants", "server_roles", "catalog_schemas", "catalog_objects", "catalog_columns",
                "ddl_activity", "connection_activity", "ddl_command_events", "role_requests", "offboard_requests",
-               "server_log", "team_requests", "archived_log_lines"]
+               "server_log", "team_requests", "archived_log_lines", "role_request_log"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
