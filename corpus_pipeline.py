@@ -6,8 +6,6 @@ one returns the packed pieces. Every stage's result is written as Parquet and re
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +13,6 @@ from auditlens.llm import decontamination, line_dedup, near_dedup, packing, toxi
 from auditlens.session import scratch_path
 
 
-def _free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished stages, which it does once the driver's JVM has collected their plans.
-
-    Left alone, a driver with memory to spare keeps the files of all stages until the end.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents more likely toxic than not go."""
     stored = spark.read.parquet(f"{sf_dir}/documents.parquet")
@@ -33,28 +22,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that a document with a smaller identifier holds go; every document stays, with its new length."""
-    _free_shuffles(spark)
     cleaned = line_dedup.drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates stays: the one with the smallest identifier."""
-    _free_shuffles(spark)
     dropped = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item go."""
-    _free_shuffles(spark)
     found = decontamination.benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the remaining documents, with their token ids, and their places in the training sequences."""
-    _free_shuffles(spark)
     return packing.pack(docs)
 
 
