@@ -1,10 +1,13 @@
-"""Passages that occur more than once, found by runs of words that start at sentences.
+"""Passages that occur more than once, found by sliding spans of sentences.
 
-A run of ``RUN_WORDS`` words is hashed at every start of a sentence, and the hashes are joined over all documents.
-Where no sentence starts for ``REACH`` words, the run with the smallest hash among them is taken too, so copies of a
-long sentence are cut alike wherever they begin. A run seen before, in a document with a smaller identifier or
-further up in the same one, is a repeat. It carries the words around it up to where the next run takes over, and
-grows by those that stand around the first one as well, so a passage is found to the ends at which it was cut.
+From every sentence on, and up to every sentence, as many neighbours are taken as it needs to hold ``SPAN_WORDS``
+words in ``SPAN_SENTENCES`` sentences at least. These spans are hashed and joined over all documents. A span that a
+document with a smaller identifier holds, or that stands further up in the same text, is a repeat, and the
+sentences it covers go.
+
+Sentences end after a full stop, question or exclamation mark, and at line breaks. Where none ends for ``CUT_WORDS``
+words, as in tables or lists, the text is cut before the pair of words with the smallest hash among them: copies of a
+passage are then cut alike wherever they stand, except near its ends.
 """
 
 from __future__ import annotations
@@ -12,21 +15,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.llm.words import text_hash, without
+from auditlens.session import scratch_path
 
-RUN_WORDS = 12
-REACH = 26
-# Any passage of so many words holds a run that its copies hold too. Shorter repeats count if they start with a sentence.
-PASSAGE_WORDS = RUN_WORDS + REACH
+SPAN_WORDS = 25
+SPAN_SENTENCES = 2
+CUT_WORDS = 16
 
-_PLACE = ["doc_id", "text_hash", "word"]
-_BATCH = 50_000  # runs sent on at once
 _SPACES = np.frombuffer(b" \t\n\x0b\x0c\r", np.uint8)
+_IS_SPACE = np.isin(np.arange(256), _SPACES)
+_ENDS_SENTENCE = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
+_STEP = 0x9E3779B97F4A7C15
+_STEP_BACK = pow(_STEP, -1, 1 << 64)
 # A word with the white space after it; white space before the first word counts as one.
 _WORD_END = r"(?<=\s)(?=\S)"
 
@@ -38,161 +42,128 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _factors(n: int) -> np.ndarray:
-    return _mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a number, from 0, modulo 2**64."""
+    return np.cumprod(np.append(np.uint64(1), np.full(n - 1, base, np.uint64)))
 
 
-_BYTES = _factors(256)
+_BYTES = _mix(np.arange(1, 257, dtype=np.uint64))
 _BYTES[_SPACES] = 0
-_IS_SPACE = np.isin(np.arange(256), _SPACES)
-_ENDS_SENTENCE = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
-_FACTORS = _factors(4096)
 
 
-def runs_of_text(text: str) -> list[tuple[int, int, int, bytes]]:
-    """The runs of a text: hash, first word, the sentence that holds it, and the words around the run.
-
-    These are 16-bit numbers: how many words before the run follow, how many it has itself, and which of those start
-    sentences (a bit each); then the words before and after it, as 15 bits of their hash and one that tells starts of
-    sentences. A text ends with a 1.
-    """
+def words_and_sentences(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word, with A-Z lower-cased, and whether the word opens a sentence."""
     data = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8)
     space = _IS_SPACE[data]
     starts = np.flatnonzero(~space & np.append(True, space)[:-1])
-    n = len(starts)
-    if not n:
-        return []
-    lead = int(starts[0] > 0)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(0, bool)
     data, space, starts = data[starts[0]:], space[starts[0]:], starts - starts[0]
     sizes = np.diff(starts, append=len(data))
-    factors = _FACTORS if sizes.max() <= len(_FACTORS) else _factors(int(sizes.max()))
-    words = _mix(np.add.reduceat(_BYTES[data] * factors[np.arange(len(data)) - np.repeat(starts, sizes)], starts))
+    place = np.arange(len(data)) - np.repeat(starts, sizes)
+    words = _mix(np.add.reduceat(_BYTES[data] * _powers(_STEP, int(sizes.max()))[place], starts))
     last = starts + np.add.reduceat(~space, starts, dtype=np.int64) - 1
     ends = _ENDS_SENTENCE[data[last]] | (np.add.reduceat(data == 10, starts, dtype=np.int64) > 0)
-    first = np.append(True, ends[:-1])
-
-    length = min(n, RUN_WORDS)
-    hashes, bits = np.zeros(n - length + 1, np.uint64), np.zeros(n - length + 1, np.int64)
-    for i in range(length):
-        hashes += words[i:n - length + 1 + i] * _FACTORS[i]
-        bits |= first[i:n - length + 1 + i].astype(np.int64) << i
-    hashes = _mix(hashes + np.uint64(length))  # a text of fewer words is one run, equal only to such a text
-    chosen = first[:len(hashes)].copy()
-    if len(hashes) >= REACH:
-        before = np.append(0, np.cumsum(chosen))
-        bare = np.flatnonzero(before[REACH:] == before[:-REACH])
-        if len(bare):
-            chosen[bare + np.lib.stride_tricks.sliding_window_view(hashes, REACH)[bare].argmin(axis=1)] = True
-
-    at, opens = np.flatnonzero(chosen), np.flatnonzero(first)
-    back = np.maximum(opens[np.maximum(np.searchsorted(opens, at) - 1, 0)], at - REACH)
-    ahead = np.minimum(np.append(opens, n)[np.searchsorted(opens, at, "right")], at + REACH) + length + 1
-    marks = np.append(np.maximum(words >> np.uint64(49), np.uint64(1)) * np.uint64(2) + first.astype(np.uint64), np.uint64(1))
-    raw = marks.astype(np.uint16).tobytes()
-    heads = np.stack([at - back, np.full(len(at), length), bits[at]], axis=1).astype(np.uint16).tobytes()
-    return [(h, p + lead, s, heads[6 * k:6 * k + 6] + raw[2 * b:2 * p] + raw[2 * (p + length):2 * a])
-            for k, (h, p, s, b, a) in enumerate(zip(hashes[at].view(np.int64).tolist(), at.tolist(), (np.cumsum(first) - 1)[at].tolist(),
-                                                    back.tolist(), ahead.tolist()))]
-
-
-def grown(around: bytes, other: bytes) -> tuple[int, int, int, int, int, bool]:
-    """How far a run and its first copy agree.
-
-    Words before the run's first word, and from there to the end; then, counted from the sentence that holds the
-    run's first word, the first sentence that starts in the stretch, here and in the copy, and the one after the last
-    that ends in it; and whether the run starts a sentence.
-    """
-    a, b = memoryview(around).cast("H"), memoryview(other).cast("H")
-    here, there = 1 - (a[2] & 1), 1 - (b[2] & 1)
-    i, j = a[0] + 2, b[0] + 2
-    while i > 2 and j > 2 and a[i] >> 1 == b[j] >> 1:
-        here, there = here - (a[i] & 1), there - (b[j] & 1)
-        i, j = i - 1, j - 1
-    before = a[0] + 2 - i
-    i, j, over = a[0] + 3, b[0] + 3, (a[2] >> 1).bit_count()
-    while i < len(a) and j < len(b) and a[i] > 1 and a[i] >> 1 == b[j] >> 1:
-        over += a[i] & 1
-        i, j = i + 1, j + 1
-    return before, a[1] + i - a[0] - 3, here, there, over + (a[i] & 1 if i < len(a) else 0), bool(a[2] & 1)
-
-
-def _grown(around: pd.Series, other: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([grown(a, b) for a, b in zip(around, other)], columns=["before", "after", "here", "there", "over", "opens"])
-
-
-def _runs(documents: DataFrame) -> DataFrame:
-    """Every run with its document."""
-    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", text_hash(F.col("text")).alias("text_hash"),
-                                                                F.coalesce("text", F.lit("")).alias("text"))
+    return words, np.append(True, ends[:-1])
+
+
+def cut_long_sentences(words: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """``opens`` with the places at which long sentences are cut."""
+    pairs = _mix(words[:-1] * np.uint64(3) + words[1:])
+    if len(pairs) < CUT_WORDS:
+        return opens
+    before = np.append(0, np.cumsum(opens[:-1]))
+    bare = np.flatnonzero(before[CUT_WORDS:] == before[:-CUT_WORDS])
+    opens = opens.copy()
+    opens[bare + np.lib.stride_tricks.sliding_window_view(pairs, CUT_WORDS)[bare].argmin(axis=1)] = True
+    return opens
+
+
+def spans_of_sentences(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end of every span, in order; a text with too few words or sentences is one span."""
+    edges = np.append(np.flatnonzero(opens), len(opens))
+    n = len(edges) - 1
+    if len(opens) < SPAN_WORDS or n < SPAN_SENTENCES:
+        return edges[:1], edges[-1:]
+    first = np.arange(n)
+    end = np.maximum(np.searchsorted(edges, edges[:-1] + SPAN_WORDS), first + SPAN_SENTENCES)
+    start = np.minimum(np.searchsorted(edges, edges[1:] - SPAN_WORDS, "right") - 1, first + 1 - SPAN_SENTENCES)
+    onward, back = end <= n, start >= 0
+    spans = np.unique(np.concatenate([first[onward] * (n + 1) + end[onward], start[back] * (n + 1) + first[back] + 1]))
+    return edges[spans // (n + 1)], edges[spans % (n + 1)]
+
+
+def spans_of_text(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The spans of a text: hash, first word, number of words, and whether the same span stands further up."""
+    words, opens = words_and_sentences(text)
+    if not len(words):
+        return np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, bool)
+    start, end = spans_of_sentences(cut_long_sentences(words, opens))
+    sums = np.append(np.uint64(0), np.cumsum(words * _powers(_STEP, len(words))))
+    hashes = _mix((sums[end] - sums[start]) * _powers(_STEP_BACK, len(words))[start] + (end - start).astype(np.uint64))
+    again = np.ones(len(hashes), bool)
+    again[np.unique(hashes, return_index=True)[1]] = False
+    lead = int(text[0] in " \t\n\x0b\x0c\r")
+    return hashes.view(np.int64), (start + lead).astype(np.int32), (end - start).astype(np.int32), again
+
+
+def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [spans_of_text(text.as_py()) for text in batch.column("text")]
+        rows = np.repeat(np.arange(len(found)), [len(spans[0]) for spans in found])
+        own = batch.select(["doc_id", "text_hash"]).take(pa.array(rows))
+        spans = [pa.array(np.concatenate(column)) for column in zip(*found)]
+        if len(rows):
+            yield pa.RecordBatch.from_arrays([*own.columns, *spans], ["doc_id", "text_hash", "hash", "start", "n", "again"])
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(batch: pa.RecordBatch, rows: list[int], runs: list[tuple]) -> pa.RecordBatch:
-            own = batch.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int32()))
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.binary())
-            found = [pa.array(values, kind) for values, kind in zip(zip(*runs), kinds)]
-            return pa.RecordBatch.from_arrays([*own.columns, *found], ["doc_id", "text_hash", "hash", "word", "sentence", "around"])
-
-        for batch in batches:
-            rows, runs = [], []
-            for row, text in enumerate(batch.column("text")):
-                new = runs_of_text(text.as_py())
-                rows += [row] * len(new)
-                runs += new
-                if len(runs) >= _BATCH:
-                    yield packed(batch, rows, runs)
-                    rows, runs = [], []
-            if runs:
-                yield packed(batch, rows, runs)
 
+def _stretches(documents: DataFrame) -> DataFrame:
+    """Repeated spans, joined where they touch: ``start`` and ``end`` count words, ``source`` is the smallest identifier
+    of a document that holds one of them."""
+    spark = documents.sparkSession
+    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", text_hash(F.col("text")).alias("text_hash"),
+                                                                F.coalesce("text", F.lit("")).alias("text"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(find, f"doc_id {kind}, text_hash long, hash long, word int, sentence int, around binary")
+    found = texts.mapInArrow(_find, f"doc_id {kind}, text_hash long, hash long, start int, n int, again boolean")
+    folder = scratch_path(spark, "spans")
+    found.write.parquet(folder)
+    spans = spark.read.schema(found.schema).parquet(folder)
+
+    # joined by another form of the hash than it is grouped by: the join then has exchanges of its own, where Spark can
+    # split a span that very many documents hold
+    key = F.bitwise_not("hash").alias("key")
+    shared = (spans.groupBy("hash").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+              .where("source < last").select(key, "source"))
+    place = ["doc_id", "text_hash", "start", (F.col("start") + F.col("n")).alias("end")]
+    elsewhere = spans.select(*place, key).join(shared, "key").where("source < doc_id").select("doc_id", "text_hash", "start", "end", "source")
+    repeats = elsewhere.unionAll(spans.where("again").select(*place, F.col("doc_id").alias("source")))
 
-
-def _stretches(documents: DataFrame) -> DataFrame:
-    """Stretches of repeated words, as long as they go: ``start`` and ``end`` count words, ``first`` and ``over``
-    sentences, ends exclusive; ``source`` is the document and sentence where the stretch's opening run stood first."""
-    runs = _runs(documents)
-    grow = F.pandas_udf(_grown, "before int, after int, here int, there int, over int, opens boolean")
-    place = F.struct(*_PLACE)
-    repeated = runs.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").select("hash", "origin")
-    found = runs.join(repeated, "hash").withColumn("place", place)
-    # no place is less than the origin; "=" would be taken for a join key, and the runs dealt out a second time by it
-    origins = (found.where("place <= origin").groupBy("origin")
-               .agg(F.first("sentence").alias("origin_sentence"), F.first("around").alias("other")))
-    rows = (found.where("place > origin").select(*_PLACE, "sentence", "around", "origin").join(origins, "origin")
-            .withColumn("grown", grow("around", "other"))
-            .select("doc_id", "text_hash", "grown.opens", (F.col("word") - F.col("grown.before")).alias("start"),
-                    (F.col("word") + F.col("grown.after")).alias("end"), (F.col("sentence") + F.col("grown.here")).alias("first"),
-                    (F.col("sentence") + F.col("grown.over")).alias("over"),
-                    F.struct(F.col("origin.doc_id"), (F.col("origin_sentence") + F.col("grown.there")).alias("sentence")).alias("source")))
     in_text = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end")  # bounded by the words of one document
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("starts", F.coalesce(F.col("start") > reached, F.lit(True)).cast("long"))
-    rows = rows.withColumn("stretch", F.sum("starts").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
-    return (rows.groupBy("doc_id", "text_hash", "stretch")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"), F.max("over").alias("over"),
-                 F.min(F.struct("start", "source")).alias("opening"), F.max("opens").alias("opens"))
-            .where(F.col("opens") | (F.col("end") - F.col("start") >= PASSAGE_WORDS))
-            .select("doc_id", "text_hash", "start", "end", "first", "over", "opening.source"))
+    repeats = repeats.withColumn("starts", F.coalesce(F.col("start") > reached, F.lit(True)).cast("long"))
+    repeats = repeats.withColumn("stretch", F.sum("starts").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    return (repeats.groupBy("doc_id", "text_hash", "stretch")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source").alias("source")))
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """One row a stretch of repeated words, as long as it goes.
+    """One row a stretch of repeated sentences: ``doc_id``, ``first_word`` (from 0), ``n_words`` and ``source_doc_id``.
 
-    ``doc_id``, ``first_sentence`` (from 0) and ``n_sentences`` of the whole sentences in it (none where it lies within
-    one), where the stretch's opening stood first: ``source_doc_id`` and ``source_sentence``, and ``first_word`` and
-    ``n_words``. Words are what white space separates; white space that opens a text counts as word 0. Documents
-    without repeats have no row, and those without an identifier take no part. Rows that repeat one identifier and
-    text are one document; copies under other identifiers are repeats from end to end.
+    The source is the smallest identifier of a document that holds a part of the stretch; it is the document's own where
+    the text repeats itself. Words are what white space separates; white space that opens a text counts as word 0.
+    Null and empty texts have no spans. Documents without repeats have no row, and those without an identifier take no
+    part. Rows that share an identifier are not compared with each other; copies under other identifiers are repeats from
+    end to end, texts shorter than a span too. A text is hashed whole, at about 200 bytes of memory a word.
     """
-    return _stretches(documents).select(
-        "doc_id", F.col("first").alias("first_sentence"), F.greatest(F.col("over") - F.col("first"), F.lit(0)).alias("n_sentences"),
-        F.col("source.doc_id").alias("source_doc_id"), F.col("source.sentence").alias("source_sentence"),
-        F.col("start").alias("first_word"), (F.col("end") - F.col("start")).alias("n_words"))
+    return _stretches(documents).select("doc_id", F.col("start").alias("first_word"), (F.col("end") - F.col("start")).alias("n_words"),
+                                        F.col("source").alias("source_doc_id"))
 
 
 def drop_repeated_spans(documents: DataFrame) -> DataFrame:
-    """The documents without the words that a repeated stretch covers; all other columns stay as they are."""
+    """The documents without the sentences that a repeated span covers; all other columns stay as they are.
+
+    Rows that ``repeated_spans`` says nothing of keep their text; a null text becomes empty.
+    """
     places = (_stretches(documents).groupBy("doc_id", "text_hash")
               .agg(F.sort_array(F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))).alias("places")).alias("found"))
     text = F.coalesce(F.col("own.text"), F.lit(""))

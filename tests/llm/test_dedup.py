@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -86,32 +87,53 @@ def test_line_runs_clean_a_later_delivery_against_earlier_ones(spark, tmp_path):
     assert sorted(later.add(lines([(20, 6, 6), (20, 102, 0), (20, 7, 7)])).collect()) == [(6, 6, None), (102, 0, None)]
 
 
-def test_repeated_spans_are_found_wherever_the_passage_stands(spark):
-    sentence = lambda k: " ".join(words(k, 9)).capitalize() + "."
-    passage = " ".join(sentence(k) for k in range(6))  # 54 words
-    documents = [(1, f"{sentence(50)} {passage} {sentence(51)}"), (2, f"{sentence(52)}\n{passage}\n{sentence(53)}"),
-                 (3, f"Cut off {passage[20:-20]} and on."), (4, f"{sentence(54)} {sentence(55)}"), (5, f"{sentence(0)} {sentence(56)}"), *[(i and i + 10, t) for i, t in ODD]]
-    found = {r.doc_id: r for r in span_dedup.repeated_spans(corpus(spark, documents)).collect()}
-    assert (found[2].first_sentence, found[2].n_sentences, found[2].source_doc_id, found[2].source_sentence) == (1, 6, 1, 1)
-    assert (found[3].n_sentences, found[3].source_doc_id) == (4, 1)
-    assert not {1, 4, 5} & set(found)
+def without_repeated_sentences(documents):
+    """Each text without the sentences that a repeated span covers, by comparing spans word for word."""
+    texts = {i: re.findall(r"\S+\s*", t) for i, t in documents}
+    spans = []
+    for i, parts in sorted(texts.items()):
+        opens = [k for k in range(len(parts)) if k == 0 or parts[k - 1].strip()[-1] in ".!?" or "\n" in parts[k - 1]] + [len(parts)]
+        count = len(opens) - 1
+        fits = lambda a, b: b - a >= span_dedup.SPAN_SENTENCES and opens[b] - opens[a] >= span_dedup.SPAN_WORDS
+        whole = {(a, b) for a in range(count) for b in range(a + 1, count + 1) if fits(a, b)}
+        least = {(a, b) for a, b in whole if (a, b - 1) not in whole or (a + 1, b) not in whole} or {(0, count)}
+        spans += [(tuple(w.strip().lower() for w in parts[opens[a]:opens[b]]), i, opens[a], opens[b]) for a, b in sorted(least)]
+    seen, covered = set(), collections.defaultdict(set)
+    for key, i, start, end in spans:
+        if key in seen:
+            covered[i] |= set(range(start, end))
+        seen.add(key)
+    return {i: "".join(p for k, p in enumerate(parts) if k not in covered[i]) for i, parts in texts.items()}
+
+
+def test_repeated_sentences_match_brute_force(spark):
+    rng = random.Random(3)
+    sentences = [" ".join(words(k, rng.randrange(1, 14))) + rng.choice([".", "!", "?", "\n"]) for k in range(40)]
+    documents = []
+    for k in range(80):
+        at = rng.randrange(36)
+        passage = sentences[at:at + rng.randrange(1, 9)]
+        own = [" ".join(words(1000 + 10 * k + j, 9)) + "." for j in range(4)]
+        documents.append((k, " ".join([*own[:2], *passage, *own[2:], *(passage if k % 9 == 0 else [])])))
+    documents += [(80, documents[3][1]), (81, "Short text."), (82, "short  TEXT."), (83, "Short text. And more.")]
     cleaned = {r.doc_id: r.text for r in span_dedup.drop_repeated_spans(corpus(spark, documents)).collect()}
-    assert cleaned[2] == f"{sentence(52)}\n{sentence(53)}"
-    assert cleaned[1] == documents[0][1] and cleaned[5] == documents[4][1]
+    expected = without_repeated_sentences(documents)
+    assert cleaned == expected
+    assert sum(t != expected[i] for i, t in documents) > 20 and expected[80] == "" == expected[82]
 
 
-def test_repeated_passages_are_found_in_any_sentences(spark):
-    plain = words(1, 51)
-    short = " ".join(w + "!!" for w in words(2, 51))
+def test_repeated_passages_are_found_without_sentences(spark):
     inside = lambda k, passage: " ".join([*words(k, 40), *passage, *words(k + 1, 40)])
-    documents = [(1, inside(10, plain)), (2, inside(20, plain)), (3, f"Before. {short} After."), (4, f" Then. {short} Later."),
-                 (5, " ".join(words(3, 60))), (6, " ".join(words(3, 60))), (7, "Short text"), (8, "short  text\n"), (9, "Short text too")]
-    found = {r.doc_id: r for r in span_dedup.repeated_spans(corpus(spark, documents)).collect()}
-    assert {i: (r.source_doc_id, r.first_word, r.n_words) for i, r in found.items()} == {
-        2: (1, 40, 51), 4: (3, 2, 51), 6: (5, 0, 60), 8: (7, 0, 2)}
-    assert found[4].n_sentences == 51 and found[2].n_sentences == 0
-    cleaned = {r.doc_id: r.text for r in span_dedup.drop_repeated_spans(corpus(spark, documents)).collect()}
-    assert cleaned == dict(documents) | {2: inside(20, []), 4: " Then. Later.", 6: "", 8: ""}
+    texts = [(k, inside(100 * k, words(k // 2, 80))) for k in range(1, 40)]  # each passage stands in two documents
+    found = {r.doc_id: r for r in span_dedup.repeated_spans(corpus(spark, texts)).collect()}
+    assert set(found) == {k for k, _ in texts if k % 2 and k > 1}
+    assert all(r.source_doc_id == i - 1 and r.first_word >= 40 and r.first_word + r.n_words <= 120 for i, r in found.items())
+
+
+def test_odd_texts_keep_what_they_do_not_repeat(spark):
+    rows = span_dedup.drop_repeated_spans(corpus(spark, ODD)).select("doc_id", "text", "n_lines").collect()
+    expected = [(i, "" if i == 5 else t or "", -1) for i, t in ODD]  # a copy of document 4
+    assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
 
 
 def expected_components(documents, size, percent):
