@@ -6,12 +6,32 @@ one returns the packed pieces. Every stage's result is written as Parquet and re
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.llm import decontamination, line_dedup, near_dedup, packing, toxicity
 from auditlens.session import scratch_path
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Spark removes the shuffle files of each query that ends in this block.
+
+    For stages that store their steps on the way: what a finished query shuffled is never read again, and over many
+    partitions and rounds it would fill the executors' disks.
+    """
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents more likely toxic than not go."""
@@ -22,13 +42,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that a document with a smaller identifier holds go; every document stays, with its new length."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    with shuffles_freed(spark):
+        cleaned = line_dedup.drop_repeated_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates stays: the one with the smallest identifier."""
-    dropped = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
+    with shuffles_freed(spark):
+        dropped = near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
