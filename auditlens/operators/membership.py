@@ -3,7 +3,10 @@
 Membership is reflexive (every role belongs to itself) and transitive over the recorded
 ``role_grants`` edges (member belongs to role). Superuser status adds nothing.
 
-The closure is computed by semi-naive iteration: starting from reflexive seed pairs for the
+The closure over all names is found by path doubling (:func:`close_grants`), in about as many rounds as the
+longest chain of grants has binary digits.
+
+Membership in a few roles is found by semi-naive iteration: starting from reflexive seed pairs for the
 roles asked about, each round joins the newest pairs to the edge table, keeps only pairs not
 seen before, and checkpoints them to the shared checkpoint folder, so lineage stays short and
 a lost executor recomputes at most one round. The loop ends when a round adds nothing, which
@@ -43,6 +46,36 @@ def _edges(role_grants: DataFrame) -> DataFrame:
 # Rounds between reliable checkpoints of the newest pairs; between them, rounds are kept in
 # memory (spilling to disk) and a lost block is rebuilt from at most this many joins.
 CHECKPOINT_EVERY = 4
+# Chains of grants longer than this are followed by path doubling instead of one grant a round, as the plan of a
+# round holds those of all rounds before it.
+LONG_CHAIN = 6
+
+PAIR = ["member_name", "role_name"]
+
+
+def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Distinct pairs that lead from a member in ``first`` to a role in ``second`` over a name both share."""
+    return (first.select("member_name", F.col("role_name").alias("_via"))
+            .join(second.select(F.col("member_name").alias("_via"), "role_name"), "_via")
+            .select(*PAIR).distinct())
+
+
+def close_grants(role_grants: DataFrame, names: DataFrame) -> DataFrame:
+    """Every (member_name, role_name) between the names in ``names.name``, which must cover those in the grants.
+
+    A round knows all pairs fewer than 2^k grants apart and finds those exactly 2^k apart; a pair at a distance between
+    2^k and 2^(k+1) is one of the former followed by one of the latter. No pair is kept twice, and the search ends,
+    on cyclic grants too, when no two names are 2^k apart.
+    """
+    checkpoint_root(role_grants.sparkSession)
+    exactly = _edges(role_grants).where("_member != _via").toDF(*PAIR)
+    parts = [names.select(F.col("name").alias("member_name"), F.col("name").alias("role_name")).unionByName(exactly).checkpoint()]
+    while True:
+        known = reduce(DataFrame.unionByName, parts)
+        exactly = _chained(exactly, exactly).join(known, PAIR, "left_anti").checkpoint()
+        if exactly.isEmpty():
+            return known
+        parts.append(_chained(known, exactly).join(known, PAIR, "left_anti").checkpoint())
 
 
 def reach_roles(role_grants: DataFrame, targets: DataFrame) -> DataFrame:
@@ -80,6 +113,11 @@ def reach_roles(role_grants: DataFrame, targets: DataFrame) -> DataFrame:
             break
         parts.append(step)
         frontier = step
+        if rounds == LONG_CHAIN:
+            names = edges.select(F.explode(F.array("_member", "_via")).alias("name")).distinct()
+            parts.append(_chained(close_grants(role_grants, names), frontier)
+                         .join(reduce(DataFrame.unionByName, parts), PAIR, "left_anti"))
+            break
     result = reduce(DataFrame.unionByName, parts).checkpoint()
     for df in cached:
         df.unpersist()
@@ -88,8 +126,7 @@ def reach_roles(role_grants: DataFrame, targets: DataFrame) -> DataFrame:
 
 def membership_closure(role_base: DataFrame, role_grants: DataFrame, server_roles: DataFrame) -> DataFrame:
     """Every (member_name, role_name) pair for which membership holds, over every known name."""
-    names = all_role_names(role_base, server_roles, role_grants).select(F.col("name").alias("role_name"))
-    return reach_roles(role_grants, names)
+    return close_grants(role_grants, all_role_names(role_base, server_roles, role_grants))
 
 
 def refresh_closure(closure: DataFrame, old_grants: DataFrame, new_grants: DataFrame) -> tuple[DataFrame, DataFrame]:

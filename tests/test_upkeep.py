@@ -60,3 +60,20 @@ def test_nightly_refresh_adds_once(spark, data_dir, tmp_path):
     expected = [(r.user_name, 0, 0, *tuple(r)[3:]) for r in first.values()]
     assert sorted(map(tuple, again.collect()), key=str) == sorted(expected, key=str)
     assert Tables(spark, out).import_report.count() > 0
+
+
+def test_long_chains_of_grants_take_few_rounds(spark, monkeypatch):
+    joins = []
+    chained = membership._chained
+    monkeypatch.setattr(membership, "_chained", lambda *pairs: joins.append(1) or chained(*pairs))
+    length = 200
+    # r0 belongs to r1, r1 to r2 and so on
+    grants = spark.range(length).selectExpr("'r' || id AS member_name", "'r' || (id + 1) AS role_name")
+    nobody = [spark.createDataFrame([], s) for s in (schemas.ROLE_BASE, schemas.SERVER_ROLES)]
+    pairs = membership.membership_closure(nobody[0], grants, nobody[1]).distinct()
+    upwards = "int(substr(role_name, 2)) >= int(substr(member_name, 2))"
+    assert pairs.count() == pairs.where(upwards).count() == (length + 1) * (length + 2) // 2
+    assert len(joins) <= 2 * length.bit_length()
+    top = spark.createDataFrame([(f"r{length}",)], "role_name string")
+    members = [r.member_name for r in membership.reach_roles(grants, top).collect()]
+    assert sorted(members) == sorted(f"r{k}" for k in range(length + 1))
